@@ -37,12 +37,14 @@ def log_hits(
     end=None,
     on_malformed: str = "drop",
     distinct: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Parse log lines into hits (file_name, [offset,] ip, ts).
 
     ``begin``/``end`` (text read by ``clock``, or datetimes) keep only hits with
     ``begin <= ts <= end``; a bound that is not a time keeps nothing. The range
     is applied before copies are removed, so only kept hits are shuffled.
+    ``keep`` names further input columns to carry along (e.g. ``landed_at``).
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
@@ -58,6 +60,7 @@ def log_hits(
     keys = [c for c in LINE_KEY if c in lines.columns]
     parsed = lines.where(enough).select(
         *keys,
+        *keep,
         field(line, 0).alias("ip"),
         parse_time(field(line, 2), clock).alias("ts"),
     )
@@ -73,7 +76,7 @@ def log_hits(
     return hits
 
 
-def rejected_log_lines(lines: DataFrame) -> DataFrame:
+def rejected_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines that give no hit under the 24-hour clock, with the reason.
 
     reason is 'null' for a null line, 'fields' for fewer than three fields and
@@ -86,7 +89,7 @@ def rejected_log_lines(lines: DataFrame) -> DataFrame:
         .when(parse_time(field(line, 2), "24h").isNull(), F.lit("time"))
     )
     return (
-        lines.select(*LINE_KEY, "line", reason.alias("reason"))
+        lines.select(*LINE_KEY, "line", reason.alias("reason"), *keep)
         .where(F.col("reason").isNotNull())
         .dropDuplicates(LINE_KEY)
     )
