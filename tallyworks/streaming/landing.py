@@ -26,12 +26,19 @@ VERSION_PREFIX = "v="
 
 def landing_records(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
-    schema: str = LINE_RECORD_SCHEMA,
+    schema: str = LINE_RECORD_SCHEMA, max_file_age: str | None = None,
 ) -> DataFrame:
-    """Stream of line records from the Parquet files landing in ``landing_dir``."""
+    """Stream of line records from the Parquet files landing in ``landing_dir``.
+
+    The file source ignores files older than ``max_file_age`` (Spark's default
+    is 7 days) counted from the newest file it has seen; widen it when landing
+    files can carry modification times out of arrival order.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return reader.parquet(landing_dir).where(is_visible(F.col("file_name")))
 
 
