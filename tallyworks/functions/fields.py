@@ -35,6 +35,11 @@ def has_fields(line: Column, n: int, sep: str = ",") -> Column:
     return line.rlike(f"(?s)^(?:[^{s}]*{s}){{{n - 1}}}.*[^{s}]")
 
 
+def has_separators(line: Column, n: int, sep: str = ",") -> Column:
+    """True when ``line`` contains at least ``n`` separators (no regular expression)."""
+    return F.length(F.substring_index(line, sep, n)) < F.length(line)
+
+
 def field_count(line: Column, sep: str = ",") -> Column:
     """Number of fields after dropping trailing empty ones."""
     s = _sep_class(sep)

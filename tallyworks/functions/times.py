@@ -35,44 +35,74 @@ FIRST_GREGORIAN_YEAR = 1583
 STAMP_LAYOUT = "yyyyMMddhhmmss"
 
 
-def _int_part(parts: Column, i: int) -> Column:
-    return F.get(parts, i).try_cast("int")
+def _int(text: Column) -> Column:
+    return text.try_cast("int")
+
+
+def _between(text: Column, sep: str, i: int) -> Column:
+    """Part ``i`` (0, 1 or 2) of ``a<sep>b<sep>c``, cut without a regular expression."""
+    if i == 0:
+        return F.substring_index(text, sep, 1)
+    if i == 1:
+        return F.substring_index(F.substring_index(text, sep, 2), sep, -1)
+    return F.substring_index(text, sep, -1)
 
 
 def parse_time_24h(text: Column) -> Column:
-    """Strict 24-hour ``Y-M-D h:m:s``; null for anything else or an impossible date."""
-    parts = F.split(text, "[-: ]", -1)
-    ts = F.try_make_timestamp_ntz(
-        _int_part(parts, 0),
-        _int_part(parts, 1),
-        _int_part(parts, 2),
-        _int_part(parts, 3),
-        _int_part(parts, 4),
-        _int_part(parts, 5),
-    )
-    return F.when(text.rlike(STRICT_24H), ts)
+    """Strict 24-hour ``Y-M-D h:m:s``; null for anything else or an impossible date.
 
+    The pattern fixes the exact shape; Spark's own string-to-timestamp cast then
+    reads the numbers and rejects impossible dates such as September 31st.
+    """
+    return F.when(text.rlike(STRICT_24H), text.try_cast("timestamp_ntz"))
 
-def parse_time_legacy(text: Column) -> Column:
-    """Lenient 12-hour reading with roll-over; see the module docstring."""
-    fields = F.split(F.regexp_replace(text, LEGACY_12H, "$1 $2 $3 $4 $5 $6"), " ", -1)
-    year = _int_part(fields, 0)
-    hour = _int_part(fields, 3)
-    start_of_year = F.try_make_timestamp_ntz(
-        year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+
+def legacy_fields(text: Column) -> Column:
+    """``Y-M-D h:m:s`` numbers of a legacy time text, or null when it is not one.
+
+    Splitting the legacy reading into this step and :func:`legacy_time` lets a
+    caller compute the regular expression once in its own projection.
+    """
+    return F.when(text.rlike(LEGACY_12H), F.regexp_replace(text, LEGACY_12H, "$1-$2-$3 $4:$5:$6"))
+
+
+def legacy_time(fields: Column) -> Column:
+    """The rolled-over wall-clock time of :func:`legacy_fields` output.
+
+    Date arithmetic from 1 January of the year: add M-1 months, then D-1 days,
+    then the time of day as a day-time interval, so every field overflows into
+    the next exactly as a lenient calendar does.
+    """
+    date = F.substring_index(fields, " ", 1)
+    clock = F.substring_index(fields, " ", -1)
+    year = _int(_between(date, "-", 0))
+    hour = _int(_between(clock, ":", 0))
+    day = F.date_add(
+        F.add_months(F.make_date(year, F.lit(1), F.lit(1)), _int(_between(date, "-", 1)) - 1),
+        _int(_between(date, "-", 2)) - 1,
     )
-    offset = F.make_interval(
-        F.lit(0),
-        _int_part(fields, 1) - 1,
+    time_of_day = F.make_dt_interval(
         F.lit(0),
-        _int_part(fields, 2) - 1,
         F.when(hour == 12, F.lit(0)).otherwise(hour),
-        _int_part(fields, 4),
-        _int_part(fields, 5),
-    )
-    return F.when(
-        text.rlike(LEGACY_12H) & (year >= FIRST_GREGORIAN_YEAR), start_of_year + offset
+        _int(_between(clock, ":", 1)),
+        _int(_between(clock, ":", 2)),
     )
+    return F.when(year >= FIRST_GREGORIAN_YEAR, day.cast("timestamp_ntz") + time_of_day)
+
+
+def parse_time_legacy(text: Column) -> Column:
+    """Lenient 12-hour reading with roll-over; see the module docstring."""
+    return legacy_time(legacy_fields(text))
+
+
+def time_stage(text: Column, clock: str = "24h") -> tuple[Column, object]:
+    """Two-step parse for DataFrame code: an expression for an intermediate
+    column, and a function from that column to the time."""
+    if clock == "24h":
+        return text, parse_time_24h
+    if clock == "legacy":
+        return legacy_fields(text), legacy_time
+    raise ValueError(f"unknown clock {clock!r}; expected one of {CLOCKS}")
 
 
 def parse_time(text: Column, clock: str = "24h") -> Column:

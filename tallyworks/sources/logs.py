@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.fields import field, has_fields
-from tallyworks.functions.times import parse_time, time_bound
+from tallyworks.functions.fields import field, has_fields, has_separators
+from tallyworks.functions.times import parse_time, time_bound, time_stage
 from tallyworks.sources.lines import LINE_KEY, distinct_lines
 
 HIT_COLUMNS = ["file_name", "offset", "ip", "ts"]
@@ -58,11 +58,16 @@ def log_hits(
             )
         )
     keys = [c for c in LINE_KEY if c in lines.columns]
-    parsed = lines.where(enough).select(
-        *keys,
-        *keep,
-        field(line, 0).alias("ip"),
-        parse_time(field(line, 2), clock).alias("ts"),
+    # A time in field 2 needs two commas, and a non-empty field 2 makes three
+    # fields, so the cheap comma check stands in for the full field count here.
+    # The time is produced by a one-element explode: filters on a generator's
+    # output stay above it, so Catalyst cannot copy the parse into every range
+    # predicate and each line is parsed once.
+    stage, finish = time_stage(field(line, 2), clock)
+    parsed = (
+        lines.where(has_separators(line, 2))
+        .select(*keys, *keep, field(line, 0).alias("ip"), stage.alias("_time"))
+        .select(*keys, *keep, "ip", F.explode(F.array(finish(F.col("_time")))).alias("ts"))
     )
     cond = F.col("ts").isNotNull()
     if begin is not None or end is not None:
