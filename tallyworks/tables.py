@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.fields import field, field_or_null, has_fields
 from tallyworks.functions.files import file_stem
-from tallyworks.functions.times import format_stamp, parse_time_24h, parse_time_legacy
+from tallyworks.functions.times import format_stamp, legacy_fields, legacy_time, parse_time_24h
 from tallyworks.operators.ranking import DEFAULT_LEVELS
 from tallyworks.plans import access, counts, index, words
 from tallyworks.reference_sql import (
@@ -386,10 +386,11 @@ def parse_log_times(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(field(line, 2).alias("time_text"))
         .distinct()
     )
-    return texts.select(
+    staged = texts.select("time_text", legacy_fields(F.col("time_text")).alias("_legacy"))
+    return staged.select(
         "time_text",
         parse_time_24h(F.col("time_text")).alias("ts_24h"),
-        parse_time_legacy(F.col("time_text")).alias("ts_legacy"),
+        legacy_time(F.col("_legacy")).alias("ts_legacy"),
     )
 
 
