@@ -43,8 +43,15 @@ def visible_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, offset): re-delivered copies count once."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per (file_name, offset): re-delivered copies count once.
+
+    A re-delivered copy repeats its whole row, so removing identical rows of
+    the (already projected) frame removes exactly the copies. That plans as a
+    keys-only hash aggregate; de-duplicating on the key alone would keep one
+    row per key with ``first()``, which Spark can only sort-aggregate for
+    string columns.
+    """
+    return lines.distinct()
 
 
 def read_line_table(

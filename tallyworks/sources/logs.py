@@ -96,5 +96,5 @@ def rejected_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return (
         lines.select(*LINE_KEY, "line", reason.alias("reason"), *keep)
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
