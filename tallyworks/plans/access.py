@@ -52,6 +52,11 @@ def totals_from_file_counts(by_file: DataFrame) -> DataFrame:
     return merge_counts(by_file.select("ip", "count"), "ip", "count")
 
 
+def ip_counts_by_day(hits: DataFrame) -> DataFrame:
+    """(day, ip, count): hits per calendar day of event time and client address."""
+    return count_by_key(hits.select(F.to_date("ts").alias("day"), "ip"), "day", "ip")
+
+
 def ip_counts_rollup(hits: DataFrame) -> DataFrame:
     """Per (file_name, ip) counts plus per-ip totals with a null file_name."""
     by_file = ip_counts_by_file(hits)

@@ -287,6 +287,14 @@ def ip_hits_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access.ip_counts_total(hits(spark, tables_dir, ranged=False))
 
 
+IP_COUNTS_BY_DAY_SQL = f"WITH {HITS_CTE} SELECT CAST(ts AS DATE) AS day, ip, count(*) AS count FROM hits GROUP BY ALL"
+
+
+def ip_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per calendar day (24-hour clock, no range) and client address."""
+    return access.ip_counts_by_day(hits(spark, tables_dir, ranged=False))
+
+
 IP_COUNTS_BY_FILE_SQL = f"WITH {HITS_CTE} SELECT file_name, ip, count(*) AS count FROM hits WHERE {DEFAULT_RANGE} GROUP BY file_name, ip"
 
 
@@ -472,6 +480,7 @@ def write_key_value_lines(spark: SparkSession, tables_dir: str, sep: str = "\t")
 
 # Reference SQL by report name (DuckDB dialect, tables registered as views).
 REFERENCE_SQL = {
+    "ip_counts_by_day": IP_COUNTS_BY_DAY_SQL,
     "parse_counts": PARSE_COUNTS_SQL,
     "merge_count_files": MERGE_COUNT_FILES_SQL,
     "top_count_levels_from_files": TOP_COUNT_LEVELS_FROM_FILES_SQL,

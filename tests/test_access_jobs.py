@@ -169,3 +169,9 @@ def test_results_do_not_depend_on_partitioning(spark, log):
 def test_bounds_accept_datetimes(log):
     hits = log_hits(log, begin=dt.datetime(2016, 9, 27, 13), end=dt.datetime(2016, 9, 27, 13))
     assert rows(hits, "ip") == [("10.0.0.1",)]
+
+
+def test_counts_by_day(spark):
+    df = lines_df(spark, [("f", "k,u,2016-09-27 23:59:59"), ("f", "k,u,2016-09-28 00:00:00"), ("f", "k,u,2016-9-28 1:0:0")])
+    got = rows(access.ip_counts_by_day(log_hits(df)), "day", "ip", "count")
+    assert got == [(dt.date(2016, 9, 27), "k", 1), (dt.date(2016, 9, 28), "k", 2)]
