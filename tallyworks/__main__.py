@@ -40,6 +40,27 @@ def main(argv: list[str] | None = None) -> int:
         sp.add_argument("input")
         sp.add_argument("output")
 
+    for name, help_ in [
+        ("top-words", "count<TAB>word of the top count levels of normalized words"),
+        ("top-cited", "value,count of the most cited values of key,value lines"),
+    ]:
+        sp = sub.add_parser(name, help=help_)
+        sp.add_argument("input")
+        sp.add_argument("output")
+        sp.add_argument("--levels", type=int, default=DEFAULT_LEVELS)
+
+    sp = sub.add_parser("split-counts", help="valid key,count lines and rejected lines with reasons")
+    sp.add_argument("input")
+    sp.add_argument("good")
+    sp.add_argument("rejected")
+
+    sp = sub.add_parser("parse-logs", help="parsed hits (Parquet) and rejected lines with reasons")
+    sp.add_argument("input")
+    sp.add_argument("hits")
+    sp.add_argument("rejected", nargs="?")
+    sp.add_argument("--clock", choices=["24h", "legacy"], default="24h")
+    sp.add_argument("--strict", action="store_true", help="fail on a null or short line")
+
     sp = sub.add_parser("top-count-levels", help="key,count of the top count levels of count files")
     sp.add_argument("input")
     sp.add_argument("output")
@@ -70,6 +91,16 @@ def main(argv: list[str] | None = None) -> int:
         counts.run_merge_counts(spark, args.input, args.output)
     elif j == "rank-counts":
         counts.run_rank_counts(spark, args.input, args.output)
+    elif j == "top-words":
+        words.run_top_words(spark, args.input, args.output, args.levels)
+    elif j == "top-cited":
+        index.run_top_cited(spark, args.input, args.output, args.levels)
+    elif j == "split-counts":
+        counts.run_split_counts(spark, args.input, args.good, args.rejected)
+    elif j == "parse-logs":
+        access.run_parse_logs(
+            spark, args.input, args.hits, args.rejected, args.clock, "fail" if args.strict else "drop"
+        )
     elif j == "top-count-levels":
         counts.run_top_count_levels(spark, args.input, args.output, args.levels)
     elif j == "ip-counts-by-file":

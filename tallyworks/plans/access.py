@@ -153,6 +153,32 @@ def run_top_ips(
     write_lines(top, top_path, "ip", "count", sep=",", mode="overwrite", success_marker=False)
 
 
+def run_parse_logs(
+    spark: SparkSession,
+    input_path: str,
+    hits_path: str,
+    rejected_path: str | None = None,
+    clock: str = "24h",
+    on_malformed: str = "drop",
+) -> None:
+    """Write parsed hits as Parquet (file_name, ip, ts) and, apart from them,
+    rejected lines with their reason as ``reason<TAB>file_name<TAB>line`` text.
+
+    With ``on_malformed="fail"`` a null or short line stops the run with an
+    error naming its file; the aborted write leaves no data files behind.
+    """
+    from tallyworks.sources.logs import rejected_log_lines
+
+    lines = read_lines(spark, input_path)
+    hits = log_hits(lines, clock=clock, on_malformed=on_malformed, distinct=False)
+    hits.write.mode("overwrite").parquet(hits_path)
+    if rejected_path is not None:
+        keyed = lines.withColumn("offset", F.lit(None).cast("bigint"))
+        write_lines(
+            rejected_log_lines(keyed), rejected_path, "reason", "file_name", "line", sep="\t", mode="overwrite"
+        )
+
+
 def read_counts_folder(spark: SparkSession, path: str, key: str = "key") -> DataFrame:
     """Read ``key,count`` lines written by these jobs as (key, count)."""
     from tallyworks.sources.counts import parse_counts

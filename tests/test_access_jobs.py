@@ -175,3 +175,21 @@ def test_counts_by_day(spark):
     df = lines_df(spark, [("f", "k,u,2016-09-27 23:59:59"), ("f", "k,u,2016-09-28 00:00:00"), ("f", "k,u,2016-9-28 1:0:0")])
     got = rows(access.ip_counts_by_day(log_hits(df)), "day", "ip", "count")
     assert got == [(dt.date(2016, 9, 27), "k", 1), (dt.date(2016, 9, 28), "k", 2)]
+
+
+def test_parse_logs_job(spark, workdir):
+    import os
+
+    src = os.path.join(workdir, "logs")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.csv"), "w") as fh:
+        fh.write("k,u,2016-09-27 13:00:00\nk,u,junk\nshort\n")
+    hits, bad = os.path.join(workdir, "hits"), os.path.join(workdir, "bad")
+    access.run_parse_logs(spark, src, hits, bad)
+    assert [r.ip for r in spark.read.parquet(hits).collect()] == ["k"]
+    assert sorted(r.value for r in spark.read.text(bad).collect()) == ["fields\ta.csv\tshort", "time\ta.csv\tk,u,junk"]
+    strict = os.path.join(workdir, "strict")
+    with pytest.raises(Exception, match="malformed log line"):
+        access.run_parse_logs(spark, src, strict, on_malformed="fail")
+    left = [f for f in os.listdir(strict) if not f.startswith((".", "_"))] if os.path.exists(strict) else []
+    assert left == []

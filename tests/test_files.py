@@ -125,3 +125,22 @@ def test_index_and_count_jobs(spark, workdir):
     top = os.path.join(workdir, "top")
     counts.run_top_count_levels(spark, csrc, top, levels=1)
     assert [r.value for r in spark.read.text(top).collect()] == ["k3,7"]
+
+
+def test_command_line(workdir):
+    import subprocess
+    import sys
+
+    src = os.path.join(workdir, "in")
+    _write(src, "t.txt", b"b a a\n")
+    out = os.path.join(workdir, "out")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    subprocess.run([sys.executable, "-m", "tallyworks", "word-count", src, out], check=True, env=env, timeout=600,
+                   capture_output=True)
+    lines = []
+    for name in sorted(os.listdir(out)):
+        if name.startswith("part-"):
+            with open(os.path.join(out, name)) as fh:
+                lines += fh.read().splitlines()
+    assert lines == ["a\t2", "b\t1"]
