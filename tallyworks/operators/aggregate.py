@@ -16,6 +16,11 @@ def count_by_key(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def count_by_source(df: DataFrame, key: str = "ip", source: str = "file_name", name: str = "count") -> DataFrame:
+    """Rows per (source file, key)."""
+    return count_by_key(df, source, key, name=name)
+
+
 def merge_counts(df: DataFrame, key: str = "key", count: str = "count") -> DataFrame:
     """Sum partial counts per key (zero and negative counts included)."""
     return df.groupBy(key).agg(F.sum(count).cast("bigint").alias(count))

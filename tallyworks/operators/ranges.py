@@ -13,11 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import parse_time
+from tallyworks.functions.times import parse_time, time_bound
 
 MAX_BROADCAST_WINDOW_DAYS = 200_000
 
 
+def filter_time_range(df: DataFrame, begin=None, end=None, ts: str = "ts", clock: str = "24h") -> DataFrame:
+    """Rows with ``begin <= ts <= end``, inclusive at both ends.
+
+    Bounds given as text are read by ``clock``; a bound that is not a time, or
+    a begin after the end, keeps nothing. A missing bound leaves that side open.
+    """
+    cond = F.col(ts).isNotNull()
+    if begin is not None:
+        cond = cond & (F.col(ts) >= time_bound(begin, clock))
+    if end is not None:
+        cond = cond & (F.col(ts) <= time_bound(end, clock))
+    return df.where(cond)
+
+
 def parsed_windows(windows: DataFrame, clock: str = "24h") -> DataFrame:
     """(window_id, label, begin, end) for windows whose bounds are times, begin <= end."""
     return (

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.aggregate import count_by_key, merge_counts
+from tallyworks.operators.aggregate import count_by_key, count_by_source, merge_counts
 from tallyworks.operators.ranges import hits_in_windows, parsed_windows
 from tallyworks.operators.ranking import (
     DEFAULT_LEVELS,
@@ -39,7 +39,7 @@ def default_range(clock: str) -> tuple[str, str]:
 
 def ip_counts_by_file(hits: DataFrame) -> DataFrame:
     """(file_name, ip, count) of hits."""
-    return count_by_key(hits, "file_name", "ip")
+    return count_by_source(hits, "ip", "file_name")
 
 
 def ip_counts_total(hits: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.fields import field, has_fields, has_separators
-from tallyworks.functions.times import parse_time, time_bound, time_stage
+from tallyworks.functions.times import parse_time, time_stage
+from tallyworks.operators.ranges import filter_time_range
 from tallyworks.sources.lines import LINE_KEY, distinct_lines
 
 HIT_COLUMNS = ["file_name", "offset", "ip", "ts"]
@@ -69,13 +70,7 @@ def log_hits(
         .select(*keys, *keep, field(line, 0).alias("ip"), stage.alias("_time"))
         .select(*keys, *keep, "ip", F.explode(F.array(finish(F.col("_time")))).alias("ts"))
     )
-    cond = F.col("ts").isNotNull()
-    if begin is not None or end is not None:
-        if begin is not None:
-            cond = cond & (F.col("ts") >= time_bound(begin, clock))
-        if end is not None:
-            cond = cond & (F.col("ts") <= time_bound(end, clock))
-    hits = parsed.where(cond)
+    hits = filter_time_range(parsed, begin, end, "ts", clock)
     if distinct and "offset" in hits.columns:
         hits = distinct_lines(hits)
     return hits
@@ -98,3 +93,18 @@ def rejected_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         .where(F.col("reason").isNotNull())
         .distinct()
     )
+
+
+def read_access_log(
+    spark, path: str, *, clock: str = "24h", begin=None, end=None, on_malformed: str = "drop"
+) -> DataFrame:
+    """Hits (file_name, ip, ts) of a folder of comma-separated log files.
+
+    A text folder carries no byte offsets, so every readable line is a hit,
+    repeated lines included.
+    """
+    from tallyworks.sources.lines import read_lines
+
+    return log_hits(
+        read_lines(spark, path), clock=clock, begin=begin, end=end, on_malformed=on_malformed, distinct=False
+    )

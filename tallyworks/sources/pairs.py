@@ -25,3 +25,10 @@ def swap_pairs(pairs: DataFrame, key: str = "key", value: str = "value") -> Data
     """Exchange key and value, keeping any other columns in front."""
     keep = [c for c in pairs.columns if c not in (key, value)]
     return pairs.select(*keep, F.col(value).alias(key), F.col(key).alias(value))
+
+
+def read_pairs(spark, path: str, sep: str = ",") -> DataFrame:
+    """(file_name, key, value) of a folder of key/value text lines."""
+    from tallyworks.sources.lines import read_lines
+
+    return parse_pairs(read_lines(spark, path), sep)

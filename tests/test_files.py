@@ -144,3 +144,22 @@ def test_command_line(workdir):
             with open(os.path.join(out, name)) as fh:
                 lines += fh.read().splitlines()
     assert lines == ["a\t2", "b\t1"]
+
+
+def test_folder_readers(spark, workdir):
+    import datetime as dt
+
+    from tallyworks.operators.ranges import filter_time_range
+    from tallyworks.sources.counts import read_counts
+    from tallyworks.sources.logs import read_access_log
+    from tallyworks.sources.pairs import read_pairs
+
+    _write(os.path.join(workdir, "logs"), "a.log", b"k,u,2016-09-27 13:00:00\nk,u,2016-09-27 13:00:00\nj,u,x\n")
+    hits = read_access_log(spark, os.path.join(workdir, "logs"))
+    assert hits.count() == 2
+    assert filter_time_range(hits, "2016-09-27 13:00:01", None).count() == 0
+    assert filter_time_range(hits, dt.datetime(2016, 9, 27, 13), "2016-09-27 13:00:00").count() == 2
+    _write(os.path.join(workdir, "pairs"), "p.txt", b"a,b,c\n")
+    assert [(r.key, r.value) for r in read_pairs(spark, os.path.join(workdir, "pairs")).collect()] == [("a", "b,c")]
+    _write(os.path.join(workdir, "counts"), "c.csv", b"k, 7\nx\n")
+    assert [(r.key, r["count"]) for r in read_counts(spark, os.path.join(workdir, "counts")).collect()] == [("k", 7)]
