@@ -66,7 +66,9 @@ def write_by_stem(
 
     Files that share a stem share a folder; their rows stay separate lines.
     """
-    routed = df.withColumn("stem", file_stem(F.col(file_column)))
+    # Rebalancing on the stem keeps each stem's rows in few tasks (few files per
+    # folder) while adaptive execution still splits a stem that is too large.
+    routed = df.withColumn("stem", file_stem(F.col(file_column))).hint("rebalance", "stem")
     write_lines(
         routed, path, *columns, sep=sep, mode=mode, success_marker=success_marker, partition_by="stem"
     )
