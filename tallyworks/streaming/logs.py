@@ -130,7 +130,9 @@ def start_ip_counts_by_file_stream(
         counts = ip_counts_by_file(log_hits(batch, clock=clock, begin=begin, end=end)).persist()
         try:
             _batch_partitioned(counts, batch_id).partitionBy("batch_id").parquet(table_dir)
-            lines = counts.select(delimited("ip", "count", sep=",").alias("value"), file_stem(F.col("file_name")).alias("stem"))
+            lines = counts.select(
+                delimited("ip", "count", sep=",").alias("value"), file_stem(F.col("file_name")).alias("stem")
+            ).hint("rebalance", "stem")
             (
                 _batch_partitioned(lines, batch_id)
                 .options(**NO_SUCCESS_MARKER)
