@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyworks.functions.fields import field_count
+from tallyworks.functions.fields import field_count, field_or_null, has_fields
 from tallyworks.functions.numbers import parse_count
 from tallyworks.functions.text import normalized_words, space_words, whitespace_words
 from tallyworks.functions.times import parse_time
@@ -53,6 +53,11 @@ def test_tokenizers_match_python(spark, lines):
 @given(LINES)
 def test_field_count_matches_java_split(spark, lines):
     assert column(spark, lines, field_count) == [len(java_split(l, ",")) for l in lines]
+    for k in range(1, 5):
+        assert column(spark, lines, lambda c: has_fields(c, k)) == [len(java_split(l, ",")) >= k for l in lines]
+    for i in range(3):
+        want = [(java_split(l, ",") + [None] * 3)[i] for l in lines]
+        assert column(spark, lines, lambda c: field_or_null(c, i)) == want
 
 
 def python_count(text):
