@@ -122,7 +122,12 @@ def time_bound(value, clock: str = "24h") -> Column:
         return value
     if isinstance(value, str):
         return parse_time(F.lit(value), clock)
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_clock(value)
+
+
+def wall_clock(value) -> Column:
+    """A naive datetime as a ``timestamp_ntz`` literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def format_stamp(ts: Column) -> Column:

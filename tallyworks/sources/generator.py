@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import format_stamp
+from tallyworks.functions.times import format_stamp, wall_clock
 
 LAYOUTS = ("space", "csv")
 CLIENT_PREFIX = "192.168.0."
@@ -29,7 +29,7 @@ def generate_access_log(
         raise ValueError(f"layout must be one of {LAYOUTS}")
     if isinstance(ts, str):
         ts = dt.datetime.fromisoformat(ts)
-    when = F.lit(ts).cast("timestamp_ntz")
+    when = wall_clock(ts)
     ids = spark.range(1, n + 1, numPartitions=files) if files else spark.range(1, n + 1)
     client = F.concat(F.lit(CLIENT_PREFIX), F.col("id").cast("string"))
     if layout == "space":

@@ -81,3 +81,14 @@ def test_unknown_clock(spark):
 def test_stamp(spark, ts, stamp):
     df = spark.createDataFrame([(ts,)], "ts timestamp_ntz")
     assert df.select(format_stamp(F.col("ts"))).first()[0] == stamp
+
+
+def test_datetime_bounds_ignore_session_zone(spark):
+    from tallyworks.functions.times import time_bound
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = spark.range(1).select(time_bound(T(2016, 9, 27, 12, 10, 27)), time_bound("2016-09-27 12:10:27")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(got) == (T(2016, 9, 27, 12, 10, 27), T(2016, 9, 27, 12, 10, 27))
