@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.operators.aggregate import merge_counts
 from tallyworks.operators.ranking import DEFAULT_LEVELS, sort_by_count, sort_by_key, top_count_levels
@@ -49,9 +50,7 @@ def run_rank_counts(spark: SparkSession, input_path: str, output_path: str, mode
     write_lines(ranked, output_path, "count", "key", sep="\t", mode=mode)
 
 
-def run_split_counts(
-    spark: SparkSession, input_path: str, good_path: str, rejected_path: str, *, file_key: bool = True
-) -> None:
+def run_split_counts(spark: SparkSession, input_path: str, good_path: str, rejected_path: str) -> None:
     """Write valid rows as ``key,count`` lines and rejected lines with their reason.
 
     Text folders carry no byte offsets, so rejects are written as
@@ -59,7 +58,5 @@ def run_split_counts(
     """
     lines = read_lines(spark, input_path)
     write_lines(parse_counts(lines), good_path, "key", "count", sep=",", mode="overwrite")
-    from pyspark.sql import functions as F
-
     bad = lines.withColumn("offset", F.lit(None).cast("bigint"))
     write_lines(rejected_count_lines(bad), rejected_path, "reason", "file_name", "line", sep="\t", mode="overwrite")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.fields import field, has_fields, has_separators
 from tallyworks.functions.times import parse_time, time_stage
 from tallyworks.operators.ranges import filter_time_range
-from tallyworks.sources.lines import LINE_KEY, distinct_lines
+from tallyworks.sources.lines import LINE_KEY, distinct_lines, read_lines
 
 HIT_COLUMNS = ["file_name", "offset", "ip", "ts"]
 
@@ -103,8 +103,6 @@ def read_access_log(
     A text folder carries no byte offsets, so every readable line is a hit,
     repeated lines included.
     """
-    from tallyworks.sources.lines import read_lines
-
     return log_hits(
         read_lines(spark, path), clock=clock, begin=begin, end=end, on_malformed=on_malformed, distinct=False
     )

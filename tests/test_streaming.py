@@ -5,7 +5,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from tallyworks.streaming import logs as streams
 from tallyworks.streaming.landing import committed_versions, read_latest
