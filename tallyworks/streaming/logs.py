@@ -25,7 +25,11 @@ from tallyworks.sources.logs import log_hits, rejected_log_lines
 from tallyworks.streaming.landing import drop_versions, landing_records, publish
 
 # Copies of a line share their arrival time, so de-duplication state only has
-# to outlive files that arrive at the same instant in different batches.
+# to outlive files that arrive at the same instant in different batches. Lines
+# whose arrival time is more than this behind the newest arrival are treated as
+# late by the watermark; with files read in arrival order that cannot happen,
+# but a landing process that stamps arrival times out of order needs a wider
+# delay (Spark reports any such rows as numRowsDroppedByWatermark).
 ARRIVAL_DELAY = "10 minutes"
 
 TOTALS_SCHEMA = "ip string, count bigint"
@@ -46,13 +50,15 @@ def _range(clock, begin, end):
     return begin, end
 
 
-def running_ip_totals(records: DataFrame, *, clock="24h", begin=None, end=None) -> DataFrame:
+def running_ip_totals(
+    records: DataFrame, *, clock="24h", begin=None, end=None, arrival_delay: str = ARRIVAL_DELAY
+) -> DataFrame:
     """Streaming (ip, count) over every arrived line in the range, copies counted once."""
     begin, end = _range(clock, begin, end)
     hits = log_hits(records, clock=clock, begin=begin, end=end, distinct=False, keep=("landed_at",))
     deduped = (
         hits.withColumn("_arrival", F.col("landed_at").cast("timestamp"))
-        .withWatermark("_arrival", ARRIVAL_DELAY)
+        .withWatermark("_arrival", arrival_delay)
         .dropDuplicatesWithinWatermark(["file_name", "offset"])
     )
     return deduped.groupBy("ip").agg(F.count(F.lit(1)).alias("count"))
@@ -73,10 +79,11 @@ def start_ip_totals_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     keep_versions: int = 2,
+    arrival_delay: str = ARRIVAL_DELAY,
 ) -> StreamingQuery:
     """Publish running per-ip totals (and the top levels into ``top_dir``) after each batch."""
     records = landing_records(spark, landing_dir, max_files_per_trigger)
-    totals = running_ip_totals(records, clock=clock, begin=begin, end=end)
+    totals = running_ip_totals(records, clock=clock, begin=begin, end=end, arrival_delay=arrival_delay)
     written: list[int] = []
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
