@@ -53,6 +53,7 @@ def test_parse_count(spark, text, expected):
 
 
 def test_count_lines_and_reasons(spark):
+    # Made-up count lines, several deliberately malformed.
     rows = [("a.csv", 0, "k1,5"), ("a.csv", 5, "k1\t5"), ("a.csv", 10, None), ("a.csv", 11, ",3"),
             ("a.csv", 14, "k2,x"), ("a.csv", 18, "k3,4,extra"), ("a.csv", 29, "k4,")]
     df = spark.createDataFrame(rows, "file_name string, offset bigint, line string")
@@ -63,6 +64,7 @@ def test_count_lines_and_reasons(spark):
 
 
 def test_strict_counts_fail(spark):
+    # Made-up lines; "bad" is deliberately malformed.
     df = spark.createDataFrame([("a", 0, "k,1"), ("a", 4, "bad")], "file_name string, offset bigint, line string")
     with pytest.raises(Exception, match="malformed count line"):
         parse_counts(df, on_malformed="fail").collect()

@@ -21,6 +21,7 @@ def _write(folder, name, data: bytes):
 
 
 def test_read_lines_endings_bom_hidden_names(spark, workdir):
+    # Made-up files with mixed line endings, a byte-order mark and hidden names.
     _write(workdir, "a b_1.csv", "﻿x\r\ny\rz\n\nw".encode())
     _write(workdir, "c+d.csv", b"q\n")
     _write(workdir, "e%f.txt", b"r")
@@ -111,6 +112,7 @@ def test_word_count_job(spark, workdir):
 
 
 def test_index_and_count_jobs(spark, workdir):
+    # Made-up pair and count files, including malformed lines.
     src = os.path.join(workdir, "pairs")
     _write(src, "p.txt", b"a,x\nb,x\na,x\nc,y,z\nsolo\n,x\n,w\n")
     out = os.path.join(workdir, "idx")
@@ -147,6 +149,7 @@ def test_command_line(workdir):
 
 
 def test_folder_readers(spark, workdir):
+    # Made-up log, pair and count files.
     import datetime as dt
 
     from tallyworks.operators.ranges import filter_time_range

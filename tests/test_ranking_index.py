@@ -39,6 +39,7 @@ def test_orders(spark):
     assert [r["count"] for r in sort_by_count(df, "count", "key").collect()] == [3, 3, 2, 2, 1]
 
 
+# Made-up key,value lines, with a line lacking a separator and empty keys.
 LINES = ["a,x", "b,x", "a,x", "c,y,z", "solo", ",x", ",w"]
 
 

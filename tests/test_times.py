@@ -9,6 +9,7 @@ from tallyworks.functions.times import format_stamp, parse_time
 
 T = dt.datetime
 
+# Made-up time texts, many deliberately malformed.
 STRICT = [
     ("2016-09-27 13:00:00", T(2016, 9, 27, 13, 0, 0)),
     ("2016-9-27 9:3:7", T(2016, 9, 27, 9, 3, 7)),
