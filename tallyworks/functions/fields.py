@@ -27,18 +27,16 @@ def has_fields(line: Column, n: int, sep: str = ",") -> Column:
     """True when ``line`` has at least ``n`` fields (null for a null line).
 
     At least n fields means n-1 separators followed by some character that is
-    not a separator. Answered with ``substring_index`` and ``translate``, no
-    regular expression.
+    not a separator: one anchored pattern, which measures several times faster
+    than building substrings and stripping separators with ``translate``.
     """
-    _sep_class(sep)
+    s = _sep_class(sep)
     if n <= 0:
         return line.isNotNull()
     if n == 1:
         # Only a line made of separators alone has no field at all.
-        return ~line.contains(sep) | (F.translate(line, sep, "") != "")
-    head = F.substring_index(line, sep, n - 1)
-    rest = line.substr(F.length(head) + 2, F.lit(1 << 30))
-    return has_separators(line, n - 1, sep) & (F.translate(rest, sep, "") != "")
+        return ~line.rlike(f"^(?:{s})+\\z")
+    return line.rlike(f"(?s)^(?:[^{s}]*{s}){{{n - 1}}}.*[^{s}]")
 
 
 def has_separators(line: Column, n: int, sep: str = ",") -> Column:
