@@ -166,3 +166,26 @@ def test_folder_readers(spark, workdir):
     assert [(r.key, r.value) for r in read_pairs(spark, os.path.join(workdir, "pairs")).collect()] == [("a", "b,c")]
     _write(os.path.join(workdir, "counts"), "c.csv", b"k, 7\nx\n")
     assert [(r.key, r["count"]) for r in read_counts(spark, os.path.join(workdir, "counts")).collect()] == [("k", 7)]
+
+
+def test_ranked_file_jobs(spark, workdir):
+    # Made-up text, pair and count files.
+    text = os.path.join(workdir, "text")
+    _write(text, "t.txt", b"b a a c c c\n")
+    out = os.path.join(workdir, "top_words")
+    words.run_top_words(spark, text, out, levels=2)
+    assert [r.value for r in spark.read.text(out).collect()] == ["3\tc", "2\ta"]
+    pairs = os.path.join(workdir, "pairs")
+    _write(pairs, "p.txt", b"1,x\n2,x\n3,y\n,z\n")
+    out = os.path.join(workdir, "top_cited")
+    index.run_top_cited(spark, pairs, out, levels=1)
+    assert [r.value for r in spark.read.text(out).collect()] == ["x,2"]
+    cnt = os.path.join(workdir, "counts")
+    _write(cnt, "c.csv", b"k1,5\nk2,9\nbad\nk3,x\n")
+    out = os.path.join(workdir, "rank")
+    counts.run_rank_counts(spark, cnt, out)
+    assert [r.value for r in spark.read.text(out).collect()] == ["9\tk2", "5\tk1"]
+    good, bad = os.path.join(workdir, "good"), os.path.join(workdir, "bad")
+    counts.run_split_counts(spark, cnt, good, bad)
+    assert sorted(r.value for r in spark.read.text(good).collect()) == ["k1,5", "k2,9"]
+    assert sorted(r.value for r in spark.read.text(bad).collect()) == ["count\tc.csv\tk3,x", "fields\tc.csv\tbad"]
