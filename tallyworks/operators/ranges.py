@@ -59,8 +59,9 @@ def hits_in_windows(
 ) -> DataFrame:
     """Each hit once per window containing it, with window_id and label added."""
     days = window_days(windows)
-    n_days = days.count()
-    right = F.broadcast(days) if n_days <= broadcast_rows else days
+    # The size check reads at most one row past the limit.
+    small = days.limit(broadcast_rows + 1).count() <= broadcast_rows
+    right = F.broadcast(days) if small else days
     joined = hits.withColumn("_day", F.to_date(ts)).join(right, on="_day", how="inner")
     return joined.where((F.col(ts) >= F.col("begin")) & (F.col(ts) <= F.col("end"))).drop(
         "_day", "begin", "end"
