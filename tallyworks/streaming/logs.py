@@ -76,13 +76,14 @@ def start_ip_totals_stream(
     begin=None,
     end=None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     keep_versions: int = 2,
     arrival_delay: str = ARRIVAL_DELAY,
 ) -> StreamingQuery:
     """Publish running per-ip totals (and the top levels into ``top_dir``) after each batch."""
-    records = landing_records(spark, landing_dir, max_files_per_trigger)
+    records = landing_records(spark, landing_dir, max_files_per_trigger, max_file_age=max_file_age)
     totals = running_ip_totals(records, clock=clock, begin=begin, end=end, arrival_delay=arrival_delay)
     written: list[int] = []
 
@@ -125,13 +126,14 @@ def start_ip_counts_by_file_stream(
     begin=None,
     end=None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Per-file counts of each arriving file: a table in ``table_dir`` and
     ``ip,count`` lines under ``lines_dir/stem=<stem>/``."""
     begin, end = _range(clock, begin, end)
-    records = landing_records(spark, landing_dir, max_files_per_trigger)
+    records = landing_records(spark, landing_dir, max_files_per_trigger, max_file_age=max_file_age)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = ip_counts_by_file(log_hits(batch, clock=clock, begin=begin, end=end)).persist()
@@ -160,11 +162,12 @@ def start_hit_ingest(
     checkpoint_location: str,
     *,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append typed hits (with landed_at) to ``hits_dir`` and rejected lines to ``quarantine_dir``."""
-    records = landing_records(spark, landing_dir, max_files_per_trigger)
+    records = landing_records(spark, landing_dir, max_files_per_trigger, max_file_age=max_file_age)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
