@@ -88,13 +88,16 @@ def start_ip_totals_stream(
     written: list[int] = []
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        if top_dir is None:
             publish(batch, totals_dir, batch_id)
-            if top_dir is not None:
+        else:
+            # Both tables come from the same totals: cache them for the two writes.
+            batch.persist()
+            try:
+                publish(batch, totals_dir, batch_id)
                 publish(top_count_levels(batch, "count", levels), top_dir, batch_id)
-        finally:
-            batch.unpersist()
+            finally:
+                batch.unpersist()
         written.append(batch_id)
         old = written[:-keep_versions]
         if old:
