@@ -1,7 +1,7 @@
 """A stored per-address totals table that new log files are folded into.
 
-The store keeps two published tables (see :mod:`tallyworks.streaming.landing`
-for versioning): ``totals`` (key, count) and ``ledger`` (file_name), the log
+The store keeps two published tables (see :mod:`tallyworks.storage` for
+versioning): ``totals`` (key, count) and ``ledger`` (file_name), the log
 files already applied. Applying log lines:
 
 1. skips lines of files already in the ledger (a broadcastable anti-join, one
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.access import default_range
 from tallyworks.sources.logs import log_hits
-from tallyworks.streaming.landing import committed_versions, publish, version_path
+from tallyworks.storage import committed_versions, publish, version_path
 
 TOTALS_SCHEMA = "key string, count bigint"
 LEDGER_SCHEMA = "file_name string"

@@ -8,9 +8,9 @@ progress in the query's checkpoint, so a stopped query resumes where it left
 off. Files are picked up oldest first, ``max_files_per_trigger`` at a time.
 
 Results that are replaced after every micro-batch are *published* as versions
-``<base>/v=<batch id>/``: a replayed batch rewrites its own version, a reader
-takes the newest version that committed, and no reader ever sees a half-written
-table.
+(see :mod:`tallyworks.storage`): a replayed batch rewrites its own version, a
+reader takes the newest version that committed, and no reader ever sees a
+half-written table.
 """
 
 from __future__ import annotations
@@ -19,9 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.files import is_visible, scan_file_name
+from tallyworks.storage import committed_versions, drop_versions, publish, read_latest, version_path
+
+__all__ = [
+    "LINE_RECORD_SCHEMA",
+    "committed_versions",
+    "drop_versions",
+    "landing_records",
+    "landing_text",
+    "publish",
+    "read_latest",
+    "version_path",
+]
 
 LINE_RECORD_SCHEMA = "file_name string, offset bigint, line string, landed_at timestamp_ntz"
-VERSION_PREFIX = "v="
 
 
 def landing_records(
@@ -48,51 +59,3 @@ def landing_text(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(landing_dir).select(scan_file_name().alias("file_name"), F.col("value").alias("line"))
-
-
-def version_path(base: str, version: int) -> str:
-    return f"{base.rstrip('/')}/{VERSION_PREFIX}{version:020d}"
-
-
-def publish(df: DataFrame, base: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of the table at ``base`` (replacing that version)."""
-    path = version_path(base, version)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    """Versions of ``base`` whose write committed, oldest first."""
-    fs, root = _fs(spark, base)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame:
-    """The newest committed version of a published table (empty with ``schema`` if none)."""
-    versions = committed_versions(spark, base)
-    if not versions:
-        if schema is None:
-            raise FileNotFoundError(f"no committed version under {base}")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(base, versions[-1]))
-
-
-def drop_versions(spark: SparkSession, base: str, versions) -> None:
-    """Delete the given versions of ``base`` (callers pass only versions they wrote)."""
-    for v in versions:
-        fs, path = _fs(spark, version_path(base, v))
-        fs.delete(path, True)
