@@ -8,9 +8,18 @@ and Spark knows the size of what it joins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.storage import remove_path, scratch_path
 
+# Rows of a few numbers: at most some tens of MB in each executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def sent_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``table``, a written one of a few numbers per row, marked for broadcast if it has at most ``rows`` rows."""
+    return F.broadcast(table) if table.count() <= rows else table
+
 
 class Handover:
     """Writes hand-over tables and removes those that no result reads any more."""

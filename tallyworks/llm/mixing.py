@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.handover import Handover
+from tallyworks.llm.handover import Handover, sent_if_small
 
 MAX_REPEATS = 3.0
 BROADCAST_SOURCES = 100_000
@@ -76,8 +76,7 @@ def plan_mix(docs: DataFrame, seed: int = 0, weight=cyclic_weight, max_repeats:
     targets = Handover(spark).write(source_targets(sizes, weight, max_repeats), "source-targets")
     targets = targets.withColumnRenamed("source", "target_source")
     # Usually a few sources; past the bound, a shuffled join whose large sources Spark splits.
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    targets = sent_if_small(targets, BROADCAST_SOURCES)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     joined = rows.join(targets, F.col("doc.source").eqNullSafe(F.col("target_source")))
     return (

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import contamination, exact, language, mixing, tokens, urls
+from tallyworks.llm import contamination, exact, language, mixing, near, tokens, urls
 from tallyworks.storage import scratch_path
 
 TOKEN_LIMIT = 2048
@@ -17,6 +17,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates and whether it stays."""
+    return near.group_near_copies(_table(spark, tables_dir, "documents")).drop("text_key")
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a mix of all documents to source weights takes of each document."""
     plan = mixing.plan_mix(_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
