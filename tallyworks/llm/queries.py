@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import contamination, exact, language, mixing, near, tokens, urls
+from tallyworks.llm import contamination, exact, language, mixing, near, substrings, tokens, urls
 from tallyworks.storage import scratch_path
 
 TOKEN_LIMIT = 2048
@@ -35,6 +35,12 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "listed")
 
 
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is passages that occur elsewhere too, and a digest of the rest."""
+    kept = substrings.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", exact.sha256_hex(F.col("text")).alias("kept_sha256"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     labels = exact.label_copies(_table(spark, tables_dir, "documents"))
