@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import contamination, exact, language, mixing, near, substrings, tokens, urls
+from tallyworks.llm import contamination, exact, language, mixing, near, substrings, tokens, urls, warc
 from tallyworks.storage import scratch_path
 
 TOKEN_LIMIT = 2048
@@ -47,6 +47,22 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.withColumnRenamed("text_digest", "text_sha256")
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back, with equal payloads stored once."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages").withColumnRenamed("page_id", "record_id"), path)
+    records = warc.read_archives(spark, path)
+    stored = F.col("record_type") == "response"
+    return records.select(
+        warc.record_number(F.col("record_id")).alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("bigint").alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.split_part("payload_digest", F.lit(":"), F.lit(2))).alias("payload_digest"),
+        "record_type",
+        warc.record_number(F.col("refers_to")).alias("refers_to"),
+        F.col("target_uri").alias("url"),
+    )
+
+
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json", cache: str | None = None) -> DataFrame:
     """Bytes and tokens of every document; a cache given by path is reused between runs."""
     counts = tokens.count_tokens(
