@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import contamination, exact, language, mixing, near, substrings, tokens, urls, warc
+from tallyworks.llm import contamination, exact, language, mixing, near, personal, substrings, tokens, urls, warc
 from tallyworks.storage import scratch_path
 
 TOKEN_LIMIT = 2048
@@ -100,3 +100,22 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "contaminated",
         "spans",
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    found = personal.find_personal_data(docs, personal.train_tagger(docs))
+
+    def listed(condition: str) -> Column:
+        return F.expr(
+            f"array_join(transform(filter(spans, s -> {condition}), s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        )
+
+    counts = {f"n_{k}": F.expr(f"size(filter(spans, s -> s.by_pattern and s.kind = '{k}'))").cast("bigint") for k in personal.KINDS}
+    return found.select(
+        "doc_id",
+        *[n.alias(c) for c, n in counts.items()],
+        exact.sha256_hex(listed("s.by_pattern")).alias("base_sha256"),
+        listed("true").alias("spans"),
+    )
