@@ -4,12 +4,14 @@ A text is the set of its runs of five words. Texts with equal sets are one node
 from the start. Each node gets a signature of 128 hashes, cut into 32 bands of
 four; nodes that agree in a band share a bucket and may be similar.
 
-Comparing every pair of a bucket would grow with the square of a group of
-copies. Instead a few members of each bucket, its pivots, are compared with the
-rest. A bucket whose members all turn out to be connected is done; the others
-come again with many times as many pivots, until each of their members is one.
-So every pair that could join two groups is compared in the end, while a large
-group of copies costs a few comparisons per member.
+Sending every pair of a bucket to a join would grow with the square of a group
+of copies. Instead, buckets are settled in two steps. First each bucket's most
+central member, the one that shares most buckets with others, is compared with
+the rest: in a group of copies that is usually the text the others came from,
+and most buckets turn out to be one component. In those that are not, every
+member outside the main component is compared with all others, in blocks of
+bounded size that return a link per component and no pairs. So each pair that
+could join two components is compared in the end.
 
 A comparison looks at the signatures in batches and stops when the chance that
 the pair is similar enough, given the matches so far, falls under the chosen
@@ -19,12 +21,13 @@ miss probability. What survives is checked on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.components import connected_components
@@ -38,7 +41,7 @@ BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 BATCH = 32
 MISS_PROBABILITY = 1e-6
-PIVOT_GROWTH = 8
+BLOCK_ROWS = 512
 _TILE = 1 << 14
 
 
@@ -142,36 +145,23 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, hand: Handover) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _full_sets(wanted: DataFrame, texts: DataFrame, nodes: DataFrame, hand: Handover) -> DataFrame:
+    """(node, items): the whole shingle sets of the nodes in ``wanted``."""
     readers = hand.write(nodes.select("node", "doc_id").join(wanted, "node").toDF("node", "reader"), "readers")
     found = texts.join(sent_if_small(readers), F.col("doc_id").eqNullSafe(F.col("reader"))).select("node", "text")
     sets = hand.write(found.distinct().mapInArrow(_sets, "node bigint, items array<bigint>"), "sets")
-    both = pairs.join(sets.toDF("b", "items_b"), "b").join(sets.toDF("a", "items_a"), "a")
-    common = F.size(F.array_intersect("items_a", "items_b")).cast("bigint")
-    union = F.size("items_a") + F.size("items_b") - common
-    links = hand.write(both.where(100 * common >= SIMILARITY_PERCENT * union).select("a", "b"), "confirmed")
-    hand.drop(readers, sets)
-    return links
-
-
-def _candidates(members: DataFrame, pivots: int, hand: Handover) -> DataFrame:
-    """Pairs (a, b) of each bucket's pivots with its members in other components.
-
-    A bucket with at most ``pivots`` + 1 members has all but one of them, or
-    all, as pivots. The pivots follow from the nodes' hashes, so buckets that
-    share many members share their pivots too.
-    """
-    if pivots == 1:
-        chosen = members.groupBy("bucket").agg(F.min("node").alias("pivot")).withColumn("group", F.col("pivot"))
-    else:
-        every = F.ceil((F.col("members") - 1) / F.lit(pivots))
-        chosen = members.where(F.pmod(F.xxhash64("node"), every) == 0).select(
-            "bucket", F.col("node").alias("pivot"), F.col("component").alias("group")
-        )
-    chosen = hand.write(chosen, "pivots")
-    pairs = members.join(chosen, "bucket").where("component != group")
+    hand.drop(readers)
+    return sets
+
+
+def _central_pairs(members: DataFrame, hand: Handover) -> DataFrame:
+    """Pairs (a, b) of each bucket's most central member with its other members."""
+    weight = members.groupBy("node").agg(F.sum("members").alias("weight"))
+    weight = hand.write(weight, "weights")
+    # Buckets that share their members also agree on ties.
+    rank = F.col("weight") * 1024 + F.pmod(F.xxhash64("node"), F.lit(1024))
+    pivots = hand.write(members.join(weight, "node").groupBy("bucket").agg(F.max_by("node", rank).alias("pivot")), "pivots")
+    pairs = members.join(pivots, "bucket").where("node != pivot")
     return pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
@@ -182,8 +172,99 @@ def _compare(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, hand: Handove
     # Sets whose sizes differ too much can't share enough.
     fits = 100 * F.least("size_a", "size_b") >= SIMILARITY_PERCENT * F.greatest("size_a", "size_b")
     survivors = hand.write(both.where(fits).mapInArrow(_prune, "a bigint, b bigint"), "survivors")
-    links = _confirmed(survivors, texts, nodes, hand)
-    hand.drop(survivors)
+    sets = _full_sets(survivors.select(F.explode(F.array("a", "b")).alias("node")).distinct(), texts, nodes, hand)
+    full = survivors.join(sets.toDF("b", "items_b"), "b").join(sets.toDF("a", "items_a"), "a")
+    common = F.size(F.array_intersect("items_a", "items_b")).cast("bigint")
+    union = F.size("items_a") + F.size("items_b") - common
+    links = hand.write(full.where(100 * common >= SIMILARITY_PERCENT * union).select("a", "b"), "links")
+    hand.drop(survivors, sets)
+    return links
+
+
+def _alive(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of two lists of signatures are not pruned."""
+    matches = np.zeros((len(left), len(right)), dtype=np.int16)
+    alive = np.ones(matches.shape, dtype=bool)
+    for i, least in enumerate(least_matches()):
+        for k in range(i * BATCH, (i + 1) * BATCH):
+            matches += left[:, k, None] == right[None, :, k]
+        alive &= matches >= least
+    return alive
+
+
+def _common_items(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many items each set of ``left`` shares with each of ``right``."""
+    every = [*left, *right]
+    items, place, counts = np.unique(np.concatenate(every), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(every)), [len(x) for x in every])
+    shared = counts[place] > 1
+    place, row = np.cumsum(counts > 1)[place[shared]] - 1, row[shared]
+    order = np.argsort(place, kind="stable")
+    place, row = place[order], row[order]
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, columns):
+        part = slice(*np.searchsorted(place, (start, start + columns)))
+        has = np.zeros((len(every), columns), dtype=np.float32)
+        has[row[part], place[part] - start] = 1
+        common += has[: len(left)] @ has[len(left) :].T
+    return common.astype(np.int64)
+
+
+def _link_block(block: pa.Table) -> pa.Table:
+    """Links of a block's outsiders with its members in other components, one for each component."""
+    out = block.filter(block["outsider"])
+    others = block.filter(pc.invert(block["outsider"]))
+    pairs: list[tuple[int, int]] = []
+    if out.num_rows and others.num_rows:
+        signed = [np.frombuffer(b"".join(t["signature"].to_pylist()), np.uint32).reshape(-1, HASHES) for t in (out, others)]
+        groups = [t["component"].to_numpy() for t in (out, others)]
+        alive = _alive(*signed) & (groups[0][:, None] != groups[1][None, :])
+        rows, columns = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
+        if len(rows):
+            sets = [[t["items"][int(i)].values.to_numpy() for i in at] for t, at in ((out, rows), (others, columns))]
+            common = _common_items(*sets)
+            sizes = [np.array([len(x) for x in part]) for part in sets]
+            linked = 100 * common >= SIMILARITY_PERCENT * (sizes[0][:, None] + sizes[1][None, :] - common)
+            linked &= alive[np.ix_(rows, columns)]
+            names = [t["node"].to_numpy() for t in (out, others)]
+            for i, row in enumerate(linked):
+                near = columns[row]
+                _, first = np.unique(groups[1][near], return_index=True)
+                pairs += [(int(names[0][rows[i]]), int(names[1][j])) for j in near[first]]
+    return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+
+def _settle(members: DataFrame, components: DataFrame, nodes: DataFrame, texts: DataFrame, hand: Handover) -> DataFrame:
+    """Links between the components that still share a bucket."""
+    placed = members.where("members > 2").join(components, "node", "left")
+    placed = hand.write(placed.withColumn("component", F.coalesce("component", "node")), "placed-members")
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
+    mixed = hand.write(mixed.where("outside > 0"), "mixed-buckets")
+    open_members = hand.write(placed.join(mixed, "bucket"), "open-members")
+    sets = _full_sets(open_members.select("node").distinct(), texts, nodes, hand)
+    known = hand.write(sets.join(nodes.select("node", "signature"), "node"), "open-sets")
+
+    # Blocks of members meet blocks of outsiders, so no task holds more than two of them.
+    def blocks(rows: str) -> Column:
+        return F.ceil(F.col(rows) / F.lit(BLOCK_ROWS)).cast("int")
+
+    def own(rows: str) -> Column:
+        return F.pmod(F.xxhash64("node"), blocks(rows)).cast("int")
+
+    def every(rows: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks(rows) - 1))
+
+    sides = open_members.select(
+        "bucket", "node", "component", F.lit(False).alias("outsider"), own("members").alias("x"), every("outside").alias("y")
+    ).union(
+        open_members.where("component != main").select(
+            "bucket", "node", "component", F.lit(True), every("members"), own("outside")
+        )
+    )
+    links = sides.join(known, "node").groupBy("bucket", "x", "y").applyInArrow(_link_block, "a bigint, b bigint")
+    links = hand.write(links.distinct(), "links")
+    hand.drop(placed, mixed, open_members, sets, known)
     return links
 
 
@@ -213,27 +294,16 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     bands = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> {band})")
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
     shared = hand.write(banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
-    members = hand.write(banded.join(shared, "bucket").withColumn("component", F.col("node")), "members")
-
-    links, components, pivots = [], None, 1
-    while not members.isEmpty():
-        links.append(_compare(_candidates(members, pivots, hand), nodes, texts, hand))
-        components = hand.write(connected_components(reduce(DataFrame.union, links)), "components")
-        # Buckets go on that still hold several components and members that were no pivots.
-        again = members.where(F.col("members") > pivots + 1).drop("component").join(components, "node", "left")
-        again = hand.write(again.withColumn("component", F.coalesce("component", "node")), "labelled")
-        mixed = again.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        mixed = hand.write(mixed.where("low < high").select("bucket"), "mixed")
-        members = hand.write(again.join(mixed, "bucket"), "members")
-        pivots *= PIVOT_GROWTH
-
-    if components is None:
-        named = nodes.select("node", F.col("doc_id").alias("component_id"))
-    else:
-        placed = nodes.select("node", "doc_id").join(components, "node", "left")
-        placed = hand.write(placed.withColumn("component", F.coalesce("component", "node")), "placed")
-        names = hand.write(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")), "names")
-        named = placed.join(names, "component").select("node", "component_id")
+    members = hand.write(banded.join(shared, "bucket"), "members")
+
+    links = _compare(_central_pairs(members, hand), nodes, texts, hand)
+    components = hand.write(connected_components(links), "components")
+    links = links.union(_settle(members, components, nodes, texts, hand))
+    components = hand.write(connected_components(links), "components")
+    placed = nodes.select("node", "doc_id").join(components, "node", "left")
+    placed = hand.write(placed.withColumn("component", F.coalesce("component", "node")), "placed")
+    names = hand.write(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")), "names")
+    named = placed.join(names, "component").select("node", "component_id")
     named = hand.write(named, "named")
     return signed.join(named, "node", "left").select(
         "doc_id",
