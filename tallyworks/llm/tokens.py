@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from tallyworks.llm.exact import sha256_hex
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens bigint"
-# Counts of single pieces that a worker remembers (about 100 MB).
-REMEMBERED_PIECES = 500_000
+# Counts of single pieces that a worker remembers (about 60 MB).
+REMEMBERED_PIECES = 300_000
+TEXTS_AT_ONCE = 64
+PIECES_AT_ONCE = 4096
 _counters: dict[str, object] = {}
 
 
@@ -38,6 +40,8 @@ class TokenCounter:
 
     def __init__(self, name: str, data: bytes):
         if name.endswith(".json"):
+            # Spark runs a worker for each core; threads of their own would only take memory.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
 
             tokenizer = Tokenizer.from_str(data.decode())
@@ -60,19 +64,23 @@ class TokenCounter:
     def count(self, texts: list[str]) -> list[int]:
         if not self.spaced_out:
             return self._lengths(texts)
-        known = self._pieces
         out = []
-        for text in texts:
-            pieces = text.replace("\n", " ").split(" ")
-            missing = list({p for p in pieces if p not in known})
-            if missing:
-                if len(known) + len(missing) > REMEMBERED_PIECES:
-                    known.clear()
-                    missing = list(set(pieces))
-                known.update(zip(missing, self._lengths(missing), strict=True))
-            out.append(sum(map(known.__getitem__, pieces)))
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            out += self._count_pieces([t.replace("\n", " ").split(" ") for t in texts[start : start + TEXTS_AT_ONCE]])
         return out
 
+    def _count_pieces(self, texts: list[list[str]]) -> list[int]:
+        known = self._pieces
+        missing = set().union(*texts).difference(known)
+        if len(known) + len(missing) > REMEMBERED_PIECES:
+            known.clear()
+            missing = set().union(*texts)
+        missing = list(missing)
+        for start in range(0, len(missing), PIECES_AT_ONCE):
+            part = missing[start : start + PIECES_AT_ONCE]
+            known.update(zip(part, self._lengths(part), strict=True))
+        return [sum(map(known.__getitem__, pieces)) for pieces in texts]
+
 
 def _drops_white_space(spec: str) -> bool:
     """Whether a tokenizer file keeps only the matches of a pattern that can't touch white space."""
