@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     sp.add_argument("input")
     sp.add_argument("good")
     sp.add_argument("rejected")
+    sp.add_argument("--strict", action="store_true", help="stop at the first malformed line")
 
     sp = sub.add_parser("parse-logs", help="parsed hits (Parquet) and rejected lines with reasons")
     sp.add_argument("input")
@@ -97,7 +98,7 @@ def main(argv: list[str] | None = None) -> int:
     elif j == "top-cited":
         index.run_top_cited(spark, args.input, args.output, args.levels)
     elif j == "split-counts":
-        counts.run_split_counts(spark, args.input, args.good, args.rejected)
+        counts.run_split_counts(spark, args.input, args.good, args.rejected, "fail" if args.strict else "drop")
     elif j == "parse-logs":
         access.run_parse_logs(
             spark, args.input, args.hits, args.rejected, args.clock, "fail" if args.strict else "drop"

@@ -31,18 +31,16 @@ def posting_lists(
 ) -> DataFrame:
     """For each ``group`` value, its non-empty ``item`` values sorted by bytes, duplicates kept.
 
-    Repeated (group, item) pairs are first collapsed to a multiplicity by a
-    partial aggregate, so a heavily cited value ships each distinct citing key
-    once per task rather than once per pair; the list is expanded again from
-    the multiplicities. A group whose items are all empty gets an empty list.
+    A group whose items are all empty gets an empty list. Each list is one row;
+    :func:`item_multiplicities` has the same content in many rows.
     """
-    item_counts = pairs.groupBy(group, item).agg(F.count(F.lit(1)).alias("_n"))
-    entries = F.when(F.col(item) != "", F.struct(F.col(item).alias("k"), F.col("_n").alias("n")))
-    lists = item_counts.groupBy(group).agg(F.sort_array(F.collect_list(entries)).alias("_entries"))
-    expanded = F.flatten(
-        F.transform(F.col("_entries"), lambda e: F.array_repeat(e["k"], e["n"].cast("int")))
-    )
-    return lists.select(group, expanded.alias(name))
+    listed = F.sort_array(F.collect_list(F.when(F.col(item) != "", F.col(item))))
+    return pairs.groupBy(group).agg(listed.alias(name))
+
+
+def item_multiplicities(pairs: DataFrame, group: str = "value", item: str = "key", name: str = "multiplicity") -> DataFrame:
+    """How often each ``group`` value comes with each non-empty ``item``, one row for each two."""
+    return pairs.where(F.col(item) != "").groupBy(group, item).agg(F.count(F.lit(1)).alias(name))
 
 
 def joined_lists(lists: DataFrame, column: str = "keys", sep: str = ",") -> DataFrame:

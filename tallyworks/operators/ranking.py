@@ -4,13 +4,15 @@ A top-L report keeps every key whose count is among the L highest *distinct*
 counts, with all ties: with L = 11 it can be far longer than 11 rows. Globally
 this is a semi-join against the L level values, which are found by a parallel
 top-L over the distinct counts and broadcast (at most L rows, whatever the data
-size), so no step gathers the counted keys into one task. Per group it is a
-dense rank that Spark evaluates with a partial group limit before the shuffle.
+size), so no step gathers the counted keys into one task. Per group, the
+distinct counts are ranked and joined back the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_LEVELS = 11
@@ -48,12 +50,13 @@ def top_count_levels_per_group(
     """Within each ``group``, rows whose count is among that group's top ``levels`` counts."""
     if levels < 1:
         raise ValueError("levels must be at least 1")
-    w = Window.partitionBy(*group).orderBy(F.col(count).desc())
-    return (
-        df.withColumn("_level", F.dense_rank().over(w))
-        .where(F.col("_level") <= levels)
-        .drop("_level")
-    )
+    # Only a group's distinct counts are ranked, so its keys stay spread over all tasks.
+    names = {c: f"_top_{c}" for c in [*group, count]}
+    w = Window.partitionBy(*[names[g] for g in group]).orderBy(F.col(names[count]).desc())
+    pairs = df.select(*[F.col(c).alias(n) for c, n in names.items()]).distinct()
+    top = pairs.withColumn("_level", F.row_number().over(w)).where(F.col("_level") <= levels)
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
+    return df.join(top, same, "left_semi")
 
 
 def dense_rank_top(df: DataFrame, count: str = "count", levels: int = DEFAULT_LEVELS) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyworks.operators.ranking import (
     top_count_levels_per_group,
 )
 from tallyworks.sinks.text import read_by_stem, write_by_stem, write_lines
-from tallyworks.sources.lines import read_lines
+from tallyworks.sources.lines import LINE_KEY, read_lines
 from tallyworks.sources.counts import parse_counts
 from tallyworks.sources.logs import log_hits, rejected_log_lines
 from tallyworks.storage import checkpoint
@@ -38,6 +38,12 @@ def default_range(clock: str) -> tuple[str, str]:
     return (LEGACY_BEGIN, LEGACY_END) if clock == "legacy" else (DEFAULT_BEGIN, DEFAULT_END)
 
 
+def time_range(clock: str, begin=None, end=None) -> tuple:
+    """``begin`` and ``end``, each with its default when it isn't given."""
+    first, last = default_range(clock)
+    return first if begin is None else begin, last if end is None else end
+
+
 def ip_counts_by_file(hits: DataFrame) -> DataFrame:
     """(file_name, ip, count) of hits."""
     return count_by_source(hits, "ip", "file_name")
@@ -83,7 +89,10 @@ def ip_counts_per_window(hits: DataFrame, windows: DataFrame) -> DataFrame:
     ``windows`` has (window_id, label, begin_text, end_text); a window with a
     bound that is not a strict time, or with begin after end, selects nothing.
     """
-    matched = hits_in_windows(hits.select("ip", "ts"), parsed_windows(windows))
+    keys = [c for c in LINE_KEY if c in hits.columns]
+    matched = hits_in_windows(hits.select(*keys, "ip", "ts"), parsed_windows(windows)).drop("ts")
+    if len(keys) == len(LINE_KEY):
+        matched = matched.distinct()
     return count_by_key(matched, "window_id", "label", "ip")
 
 
@@ -96,8 +105,7 @@ def top_ips_per_window(hits: DataFrame, windows: DataFrame, levels: int = DEFAUL
 
 
 def _hits_from_files(spark, input_path, begin, end, clock):
-    if begin is None and end is None:
-        begin, end = default_range(clock)
+    begin, end = time_range(clock, begin, end)
     return log_hits(read_lines(spark, input_path), clock=clock, begin=begin, end=end, distinct=False)
 
 
@@ -174,7 +182,7 @@ def run_parse_logs(
     if rejected_path is not None:
         keyed = lines.withColumn("offset", F.lit(None).cast("bigint"))
         write_lines(
-            rejected_log_lines(keyed), rejected_path, "reason", "file_name", "line", sep="\t", mode="overwrite"
+            rejected_log_lines(keyed, clock=clock, distinct=False), rejected_path, "reason", "file_name", "line", sep="\t", mode="overwrite"
         )
 
 

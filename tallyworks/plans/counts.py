@@ -50,13 +50,16 @@ def run_rank_counts(spark: SparkSession, input_path: str, output_path: str, mode
     write_lines(ranked, output_path, "count", "key", sep="\t", mode=mode)
 
 
-def run_split_counts(spark: SparkSession, input_path: str, good_path: str, rejected_path: str) -> None:
+def run_split_counts(
+    spark: SparkSession, input_path: str, good_path: str, rejected_path: str, on_malformed: str = "drop"
+) -> None:
     """Write valid rows as ``key,count`` lines and rejected lines with their reason.
 
     Text folders carry no byte offsets, so rejects are written as
-    ``reason<TAB>file_name<TAB>line``.
+    ``reason<TAB>file_name<TAB>line``. With ``on_malformed="fail"`` a null or
+    malformed line stops the run with an error, and no output is left.
     """
     lines = read_lines(spark, input_path)
-    write_lines(parse_counts(lines), good_path, "key", "count", sep=",", mode="overwrite")
+    write_lines(parse_counts(lines, on_malformed=on_malformed), good_path, "key", "count", sep=",", mode="overwrite")
     bad = lines.withColumn("offset", F.lit(None).cast("bigint"))
     write_lines(rejected_count_lines(bad), rejected_path, "reason", "file_name", "line", sep="\t", mode="overwrite")

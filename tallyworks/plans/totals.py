@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.access import default_range
+from tallyworks.plans.access import time_range
 from tallyworks.sources.logs import log_hits
 from tallyworks.storage import committed_versions, publish, version_path
 
@@ -81,8 +81,7 @@ def apply_log_lines(
     ``lines`` has (file_name, offset, line). Returns the version now current;
     applying files that are all in the ledger changes nothing.
     """
-    if begin is None and end is None:
-        begin, end = default_range(clock)
+    begin, end = time_range(clock, begin, end)
     version = current_version(spark, store_dir)
     if version is None:
         raise FileNotFoundError(f"no totals store at {store_dir}; call init_totals first")

@@ -19,10 +19,6 @@ from tallyworks.sources.lines import LINE_KEY, distinct_lines, read_lines
 HIT_COLUMNS = ["file_name", "offset", "ip", "ts"]
 
 
-def _fail_on(bad: Column, message: Column) -> Column:
-    return F.when(bad, F.raise_error(message)).otherwise(F.lit(True))
-
-
 def _line_name(df: DataFrame) -> Column:
     parts = [F.col("file_name")]
     if "offset" in df.columns:
@@ -52,12 +48,9 @@ def log_hits(
     line = F.col("line")
     enough = has_fields(line, 3)
     if on_malformed == "fail":
-        lines = lines.where(
-            _fail_on(
-                line.isNull() | ~enough,
-                F.concat(F.lit("malformed log line in "), _line_name(lines)),
-            )
-        )
+        # In the value, not in a filter: Spark would drop null lines before a filter could see them.
+        fault = F.raise_error(F.concat(F.lit("malformed log line in "), _line_name(lines))).cast("string")
+        lines = lines.withColumn("line", F.when(line.isNull() | ~enough, fault).otherwise(line))
     keys = [c for c in LINE_KEY if c in lines.columns]
     # A time in field 2 needs two commas, and a non-empty field 2 makes three
     # fields, so the cheap comma check stands in for the full field count here.
@@ -76,23 +69,23 @@ def log_hits(
     return hits
 
 
-def rejected_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Lines that give no hit under the 24-hour clock, with the reason.
+def rejected_log_lines(
+    lines: DataFrame, keep: tuple[str, ...] = (), clock: str = "24h", distinct: bool = True
+) -> DataFrame:
+    """Lines that give no hit under ``clock``, with the reason.
 
     reason is 'null' for a null line, 'fields' for fewer than three fields and
-    'time' when field 2 is not a strict 24-hour time.
+    'time' when field 2 is not a time. ``distinct`` removes re-delivered copies,
+    which only lines with offsets can be told from repeated lines by.
     """
     line = F.col("line")
     reason = (
         F.when(line.isNull(), F.lit("null"))
         .when(~has_fields(line, 3), F.lit("fields"))
-        .when(parse_time(field(line, 2), "24h").isNull(), F.lit("time"))
-    )
-    return (
-        lines.select(*LINE_KEY, "line", reason.alias("reason"), *keep)
-        .where(F.col("reason").isNotNull())
-        .distinct()
+        .when(parse_time(field(line, 2), clock).isNull(), F.lit("time"))
     )
+    rejected = lines.select(*LINE_KEY, "line", reason.alias("reason"), *keep).where(F.col("reason").isNotNull())
+    return rejected.distinct() if distinct else rejected
 
 
 def read_access_log(

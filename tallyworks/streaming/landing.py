@@ -34,28 +34,29 @@ __all__ = [
 
 LINE_RECORD_SCHEMA = "file_name string, offset bigint, line string, landed_at timestamp_ntz"
 
+MAX_FILE_AGE = "36500d"
+
 
 def landing_records(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
-    schema: str = LINE_RECORD_SCHEMA, max_file_age: str | None = None,
+    schema: str = LINE_RECORD_SCHEMA, max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """Stream of line records from the Parquet files landing in ``landing_dir``.
 
-    The file source ignores files older than ``max_file_age`` (Spark's default
-    is 7 days) counted from the newest file it has seen; widen it when landing
-    files can carry modification times out of arrival order.
+    The file source ignores files older than ``max_file_age``, counted from the
+    newest file it has seen. The default leaves none out; Spark remembers the
+    names of all files within it, which a shorter age bounds.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = reader.option("maxFileAge", max_file_age or MAX_FILE_AGE)
     return reader.parquet(landing_dir).where(is_visible(F.col("file_name")))
 
 
-def landing_text(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_text(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Stream of (file_name, line) from text files landing in ``landing_dir``."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(landing_dir).select(scan_file_name().alias("file_name"), F.col("value").alias("line"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.ranking import DEFAULT_LEVELS, top_count_levels
-from tallyworks.plans.access import default_range, ip_counts_by_file
+from tallyworks.plans.access import ip_counts_by_file, time_range
 from tallyworks.sinks.text import NO_SUCCESS_MARKER, delimited
 from tallyworks.functions.files import file_stem
 from tallyworks.sources.logs import log_hits, rejected_log_lines
@@ -26,11 +26,11 @@ from tallyworks.streaming.landing import drop_versions, landing_records, publish
 
 # Copies of a line share their arrival time, so de-duplication state only has
 # to outlive files that arrive at the same instant in different batches. Lines
-# whose arrival time is more than this behind the newest arrival are treated as
-# late by the watermark; with files read in arrival order that cannot happen,
-# but a landing process that stamps arrival times out of order needs a wider
-# delay (Spark reports any such rows as numRowsDroppedByWatermark).
-ARRIVAL_DELAY = "10 minutes"
+# whose arrival time is more than this behind the newest arrival would be dropped
+# as late, so the default is wider than any backlog. State then holds a key for
+# each line in the range; where files surely arrive in order, a short delay frees it
+# (Spark reports rows dropped that way as numRowsDroppedByWatermark).
+ARRIVAL_DELAY = "3650 days"
 
 TOTALS_SCHEMA = "ip string, count bigint"
 
@@ -44,17 +44,11 @@ def _start(df_writer, checkpoint_location: str, available_now: bool, processing_
     return w.start()
 
 
-def _range(clock, begin, end):
-    if begin is None and end is None:
-        return default_range(clock)
-    return begin, end
-
-
 def running_ip_totals(
     records: DataFrame, *, clock="24h", begin=None, end=None, arrival_delay: str = ARRIVAL_DELAY
 ) -> DataFrame:
     """Streaming (ip, count) over every arrived line in the range, copies counted once."""
-    begin, end = _range(clock, begin, end)
+    begin, end = time_range(clock, begin, end)
     hits = log_hits(records, clock=clock, begin=begin, end=end, distinct=False, keep=("landed_at",))
     deduped = (
         hits.withColumn("_arrival", F.col("landed_at").cast("timestamp"))
@@ -135,7 +129,7 @@ def start_ip_counts_by_file_stream(
 ) -> StreamingQuery:
     """Per-file counts of each arriving file: a table in ``table_dir`` and
     ``ip,count`` lines under ``lines_dir/stem=<stem>/``."""
-    begin, end = _range(clock, begin, end)
+    begin, end = time_range(clock, begin, end)
     records = landing_records(spark, landing_dir, max_files_per_trigger, max_file_age=max_file_age)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

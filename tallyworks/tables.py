@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.fields import field, field_or_null, has_fields
 from tallyworks.functions.files import file_stem
 from tallyworks.functions.times import format_stamp, legacy_fields, legacy_time, parse_time_24h
-from tallyworks.operators.ranking import DEFAULT_LEVELS
+from tallyworks.operators.aggregate import item_multiplicities
+from tallyworks.operators.ranking import DEFAULT_LEVELS, sort_by_count
 from tallyworks.plans import access, counts, index, words
 from tallyworks.reference_sql import (
     COUNTS_CTE,
@@ -79,12 +80,12 @@ def count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, "count_lines", distinct=False)
 
 
-def hits(spark, tables_dir, *, clock="24h", begin=None, end=None, ranged=True, on_malformed="drop"):
-    """Parsed, de-duplicated hits; ``ranged`` applies the default range when no bounds are given."""
-    if ranged and begin is None and end is None:
-        begin, end = access.default_range(clock)
+def hits(spark, tables_dir, *, clock="24h", begin=None, end=None, ranged=True, on_malformed="drop", distinct=True):
+    """Parsed hits, by default without re-delivered copies; ``ranged`` fills in bounds that aren't given."""
+    if ranged:
+        begin, end = access.time_range(clock, begin, end)
     return log_hits(
-        log_lines(spark, tables_dir), clock=clock, begin=begin, end=end, on_malformed=on_malformed
+        log_lines(spark, tables_dir), clock=clock, begin=begin, end=end, on_malformed=on_malformed, distinct=distinct
     )
 
 
@@ -119,8 +120,8 @@ RANK_COUNT_FILES_SQL = f"WITH {COUNTS_CTE} SELECT count, key FROM merged"
 
 
 def rank_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(count, key) of all merged totals."""
-    return counts.ranked_counts(parse_counts(spark, tables_dir))
+    """(count, key) of all merged totals, highest first."""
+    return sort_by_count(counts.ranked_counts(parse_counts(spark, tables_dir)), "count", "key")
 
 
 MALFORMED_COUNT_LINES_SQL = f"""WITH {COUNTS_CTE}
@@ -160,7 +161,7 @@ WORD_FREQUENCY_RANKING_SQL = f"WITH {TEXT_CTE} SELECT count(*) AS count, word FR
 
 
 def word_frequency_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return words.word_frequency_ranking(text_lines(spark, tables_dir))
+    return sort_by_count(words.word_frequency_ranking(text_lines(spark, tables_dir)), "count", "word")
 
 
 WORD_COUNT_BY_FILE_SQL = f"WITH {TEXT_CTE} SELECT file_name, word, count(*) AS count FROM (SELECT file_name, unnest({WHITESPACE_WORDS}) AS word FROM txt) GROUP BY file_name, word"
@@ -361,7 +362,7 @@ IP_COUNTS_PER_WINDOW_SQL = f"WITH {HITS_CTE}, {WINDOWS_CTE} SELECT window_id, la
 
 def ip_counts_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access.ip_counts_per_window(
-        hits(spark, tables_dir, ranged=False), read_table(spark, tables_dir, "time_windows")
+        hits(spark, tables_dir, ranged=False, distinct=False), read_table(spark, tables_dir, "time_windows")
     )
 
 
@@ -370,7 +371,7 @@ TOP_IPS_PER_WINDOW_SQL = f"WITH {HITS_CTE}, {WINDOWS_CTE} SELECT window_id, labe
 
 def top_ips_per_window(spark: SparkSession, tables_dir: str, levels: int = DEFAULT_LEVELS) -> DataFrame:
     return access.top_ips_per_window(
-        hits(spark, tables_dir, ranged=False), read_table(spark, tables_dir, "time_windows"), levels
+        hits(spark, tables_dir, ranged=False, distinct=False), read_table(spark, tables_dir, "time_windows"), levels
     )
 
 
@@ -454,6 +455,34 @@ def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.posting_list_index(parse_pairs(spark, tables_dir))
 
 
+POSTING_PAIRS_SQL = f"WITH {PAIRS_CTE} SELECT value, key, count(*) AS multiplicity FROM pairs WHERE key <> '' GROUP BY value, key"
+
+
+def posting_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(value, key, multiplicity): the index for values whose list is too long for one row."""
+    return item_multiplicities(parse_pairs(spark, tables_dir))
+
+
+def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file, its day by name, its hits, and those of an earlier day.
+
+    The day is the first run of exactly eight digits that is a real yyyymmdd
+    date; a file without one has no late lines to count (null).
+    """
+    day = F.expr(
+        "filter(transform(regexp_extract_all(file_name, '(?<![0-9])[0-9]{8}(?![0-9])', 0), "
+        "d -> try_to_date(d, 'yyyyMMdd')), d -> d is not null)"
+    )
+    files = log_lines(spark, tables_dir).select("file_name").distinct()
+    per_day = hits(spark, tables_dir, ranged=False).groupBy("file_name", F.to_date("ts").alias("day")).count()
+    joined = files.withColumn("file_day", F.get(day, F.lit(0))).join(per_day, "file_name", "left")
+    late = F.sum(F.when(F.col("day") < F.col("file_day"), F.col("count")).otherwise(0))
+    return joined.groupBy("file_name", "file_day").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("hits"),
+        F.when(F.col("file_day").isNotNull(), late).alias("late_lines"),
+    )
+
+
 CITATION_COUNTS_SQL = f"WITH {PAIRS_CTE} SELECT value, count(*) FILTER (WHERE key <> '') AS count FROM pairs GROUP BY value"
 
 
@@ -520,6 +549,7 @@ REFERENCE_SQL = {
     "swap_pairs": SWAP_PAIRS_SQL,
     "inverted_index": INVERTED_INDEX_SQL,
     "posting_lists": POSTING_LISTS_SQL,
+    "posting_pairs": POSTING_PAIRS_SQL,
     "citation_counts": CITATION_COUNTS_SQL,
     "top_cited": TOP_CITED_SQL,
     "write_key_value_lines": WRITE_KEY_VALUE_LINES_SQL,
