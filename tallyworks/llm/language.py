@@ -31,6 +31,7 @@ BUCKET_BITS = 16
 DIMENSIONS = 16
 EPOCHS = 6
 FALSE_REJECTS = 0.0005
+ABOVE_CHANCE = 1.25
 # Lengths, in words, of the passages drawn from each sampled text.
 PASSAGES = (2, 6, 20, 60, 200, 600)
 CALIBRATED_FROM = 20
@@ -132,8 +133,10 @@ def fit(examples: list[tuple[str, str, bool, int]], seed: int = 0) -> LanguageMo
     p = _softmax(logits / temperature)
     long_enough = np.array([words >= CALIBRATED_FROM for *_, words in held])
     right = p.max(axis=1)[(p.argmax(axis=1) == truth) & long_enough]
-    # The few rightly labelled passages under it are all that rejecting may cost.
-    threshold = min(float(np.quantile(right, FALSE_REJECTS)), 0.5) if len(right) else 0.0
+    # The few rightly labelled passages under it are all that rejecting may cost. A text that mixes
+    # known languages spreads its probability over them; only one hardly better than chance is unknown.
+    cap = ABOVE_CHANCE / len(languages)
+    threshold = min(float(np.quantile(right, FALSE_REJECTS)), cap) if len(right) else 0.0
     return LanguageModel(languages, np.ascontiguousarray(scores.T), threshold)
 
 
