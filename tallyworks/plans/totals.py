@@ -4,9 +4,8 @@ The store keeps two published tables (see :mod:`tallyworks.storage` for
 versioning): ``totals`` (key, count) and ``ledger`` (file_name), the log
 files already applied. Applying log lines:
 
-1. skips lines of files already in the ledger (a broadcastable anti-join, one
-   row per file);
-2. counts the remaining in-range hits per address;
+1. parses the lines and keeps hits in the range, so that only narrow rows go on;
+2. leaves out hits of files already in the ledger, and counts the rest per address;
 3. full-outer-joins them with the current totals and publishes the sum as the
    next version, then publishes the grown ledger under the same version.
 
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.access import time_range
+from tallyworks.sources.lines import distinct_lines
 from tallyworks.sources.logs import log_hits
 from tallyworks.storage import committed_versions, publish, version_path
 
@@ -86,11 +86,11 @@ def apply_log_lines(
     if version is None:
         raise FileNotFoundError(f"no totals store at {store_dir}; call init_totals first")
     ledger = read_ledger(spark, store_dir)
-    fresh = lines.join(ledger, on="file_name", how="left_anti")
-    new_files = fresh.select("file_name").distinct()
+    new_files = lines.select("file_name").distinct().join(ledger, on="file_name", how="left_anti")
     if new_files.isEmpty():
         return version
-    hits = log_hits(fresh, clock=clock, begin=begin, end=end)
+    parsed = log_hits(lines, clock=clock, begin=begin, end=end, distinct=False)
+    hits = distinct_lines(parsed.join(ledger, on="file_name", how="left_anti"))
     added = hits.groupBy(F.col("ip").alias("key")).agg(F.count(F.lit(1)).alias("_added"))
     merged = read_totals(spark, store_dir).join(added, on="key", how="full_outer").select(
         "key", (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).alias("count")

@@ -1,14 +1,15 @@
 """Streaming access-log jobs over a landing folder of line-record files.
 
-* :func:`start_ip_totals_stream` keeps running per-ip totals in Spark's state
-  store and publishes them (and optionally the top count levels) after every
-  micro-batch. Re-delivered copies are removed by a de-duplication whose state
-  is bounded by a watermark on the arrival time: copies share ``landed_at``.
-* :func:`start_ip_counts_by_file_stream` and :func:`start_hit_ingest` need no
-  state at all: every source file lands whole in one landing file, so each
-  micro-batch holds complete files and its counts and hits are final. Their
-  writes are keyed by batch id and replace only that batch's partition, which
-  makes a replayed batch idempotent.
+None of them keeps state in Spark: every source file lands whole in one landing
+file, so a micro-batch holds complete files, and copies of a line are in its batch.
+
+* :func:`start_ip_totals_stream` adds each micro-batch's counts to the totals
+  published before it, and publishes the sums (and optionally the top count
+  levels). Files may arrive in any order and however late.
+* :func:`start_ip_counts_by_file_stream` and :func:`start_hit_ingest` write the
+  counts and hits of a batch once, as they are final. Their writes are keyed by
+  batch id and replace only that batch's partition, which makes a replayed batch
+  idempotent.
 """
 
 from __future__ import annotations
@@ -22,15 +23,7 @@ from tallyworks.plans.access import ip_counts_by_file, time_range
 from tallyworks.sinks.text import NO_SUCCESS_MARKER, delimited
 from tallyworks.functions.files import file_stem
 from tallyworks.sources.logs import log_hits, rejected_log_lines
-from tallyworks.streaming.landing import drop_versions, landing_records, publish
-
-# Copies of a line share their arrival time, so de-duplication state only has
-# to outlive files that arrive at the same instant in different batches. Lines
-# whose arrival time is more than this behind the newest arrival would be dropped
-# as late, so the default is wider than any backlog. State then holds a key for
-# each line in the range; where files surely arrive in order, a short delay frees it
-# (Spark reports rows dropped that way as numRowsDroppedByWatermark).
-ARRIVAL_DELAY = "3650 days"
+from tallyworks.streaming.landing import committed_versions, drop_versions, landing_records, publish, version_path
 
 TOTALS_SCHEMA = "ip string, count bigint"
 
@@ -44,18 +37,17 @@ def _start(df_writer, checkpoint_location: str, available_now: bool, processing_
     return w.start()
 
 
-def running_ip_totals(
-    records: DataFrame, *, clock="24h", begin=None, end=None, arrival_delay: str = ARRIVAL_DELAY
-) -> DataFrame:
-    """Streaming (ip, count) over every arrived line in the range, copies counted once."""
-    begin, end = time_range(clock, begin, end)
-    hits = log_hits(records, clock=clock, begin=begin, end=end, distinct=False, keep=("landed_at",))
-    deduped = (
-        hits.withColumn("_arrival", F.col("landed_at").cast("timestamp"))
-        .withWatermark("_arrival", arrival_delay)
-        .dropDuplicatesWithinWatermark(["file_name", "offset"])
-    )
-    return deduped.groupBy("ip").agg(F.count(F.lit(1)).alias("count"))
+def add_to_totals(batch: DataFrame, totals_dir: str, batch_id: int, *, clock="24h", begin=None, end=None) -> DataFrame:
+    """(ip, count): the hits of ``batch`` added to the newest totals published before it.
+
+    A replayed batch starts from the same totals as at first, so it counts once.
+    """
+    spark = batch.sparkSession
+    counts = log_hits(batch, clock=clock, begin=begin, end=end).groupBy("ip").agg(F.count(F.lit(1)).alias("count"))
+    earlier = [v for v in committed_versions(spark, totals_dir) if v < batch_id]
+    if earlier:
+        counts = counts.union(spark.read.schema(TOTALS_SCHEMA).parquet(version_path(totals_dir, earlier[-1])))
+    return counts.groupBy("ip").agg(F.sum("count").alias("count"))
 
 
 def start_ip_totals_stream(
@@ -74,24 +66,24 @@ def start_ip_totals_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     keep_versions: int = 2,
-    arrival_delay: str = ARRIVAL_DELAY,
 ) -> StreamingQuery:
-    """Publish running per-ip totals (and the top levels into ``top_dir``) after each batch."""
+    """Publish running per-ip totals (and the top levels into ``top_dir``) after each batch.
+
+    ``totals_dir`` belongs to one ``checkpoint_location``. The newest
+    ``keep_versions`` versions stay, at least two: a replay of the last batch
+    starts from the one before it.
+    """
+    begin, end = time_range(clock, begin, end)
+    keep_versions = max(2, keep_versions)
     records = landing_records(spark, landing_dir, max_files_per_trigger, max_file_age=max_file_age)
-    totals = running_ip_totals(records, clock=clock, begin=begin, end=end, arrival_delay=arrival_delay)
     written: list[int] = []
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        if top_dir is None:
-            publish(batch, totals_dir, batch_id)
-        else:
-            # Both tables come from the same totals: cache them for the two writes.
-            batch.persist()
-            try:
-                publish(batch, totals_dir, batch_id)
-                publish(top_count_levels(batch, "count", levels), top_dir, batch_id)
-            finally:
-                batch.unpersist()
+        totals = add_to_totals(batch, totals_dir, batch_id, clock=clock, begin=begin, end=end)
+        path = publish(totals, totals_dir, batch_id)
+        if top_dir is not None:
+            published = batch.sparkSession.read.schema(TOTALS_SCHEMA).parquet(path)
+            publish(top_count_levels(published, "count", levels), top_dir, batch_id)
         written.append(batch_id)
         old = written[:-keep_versions]
         if old:
@@ -100,7 +92,7 @@ def start_ip_totals_stream(
                 drop_versions(spark, top_dir, old)
             del written[: len(old)]
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish_batch)
+    writer = records.writeStream.foreachBatch(publish_batch)
     return _start(writer, checkpoint_location, available_now, processing_time)
 
 

@@ -59,6 +59,8 @@ def test_totals_stream_resumes_without_double_counting(spark, workdir):
     land(landing, "a.csv", [f"k1,u,{IN}", f"k2,u,{IN}", "bad"], T0)
     land_copy(landing, "b.csv", [f"k1,u,{IN}"], T0 + dt.timedelta(minutes=5))
     land(landing, "_a.csv.tmp", [f"k9,u,{IN}"], T0)
+    # A third batch, without hits in the range, so that the first run has a version to prune.
+    land(landing, "d.csv", ["k1,u,2016-09-20 10:00:00"], T0 + dt.timedelta(minutes=10))
     run(streams.start_ip_totals_stream(spark, landing, out, ck, top_dir=top, max_files_per_trigger=1))
     assert totals(spark, out) == [("k1", 2), ("k2", 1)]
     # A restart with nothing new changes nothing; a new file adds only its hits.
@@ -73,6 +75,23 @@ def test_totals_stream_resumes_without_double_counting(spark, workdir):
     assert 0 not in versions and versions[-1] == max(versions)
 
 
+def test_totals_stream_keeps_late_files_and_counts_a_replayed_batch_once(spark, workdir):
+    landing, out, ck = (os.path.join(workdir, d) for d in ("landing", "totals", "ck"))
+    land(landing, "a.csv", [f"k1,u,{IN}"], T0)
+    run(streams.start_ip_totals_stream(spark, landing, out, ck))
+    # Stamped a month before the file that has been read.
+    land(landing, "b.csv", [f"k1,u,{IN}", f"k2,u,{IN}"], T0 - dt.timedelta(days=30))
+    run(streams.start_ip_totals_stream(spark, landing, out, ck))
+    assert totals(spark, out) == [("k1", 2), ("k2", 1)]
+    # Without its commit entry, the last batch has published but not ended, and runs again.
+    last = max(int(name) for name in os.listdir(os.path.join(ck, "commits")) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(path := os.path.join(ck, "commits", name)):
+            os.remove(path)
+    run(streams.start_ip_totals_stream(spark, landing, out, ck))
+    assert totals(spark, out) == [("k1", 2), ("k2", 1)]
+
+
 def test_by_file_stream_and_replay(spark, workdir):
     landing, table, lines, ck = (os.path.join(workdir, d) for d in ("landing", "table", "lines", "ck"))
     land(landing, "a.csv", [f"k1,u,{IN}", f"k1,u,{IN}"], T0)
