@@ -30,8 +30,13 @@ def _hand_over(links: DataFrame, hand: Handover, larger: bool) -> DataFrame:
     return out
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each distinct link (a, b) with a < b joins the centre of a star to a node with no other link."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("lower"), F.lit(0).alias("upper")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    degree = ends.groupBy("node").agg(F.max("lower").alias("lower"), F.sum("upper").alias("upper"))
+    return degree.where("upper > 0 and upper + lower > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,9 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     hand = Handover(links.sparkSession)
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    current, before = hand.write(ordered, "links"), None
-    while (now := _state(current)) != before:
-        before = now
+    current = hand.write(ordered, "links")
+    while not _are_stars(current):
         for larger in (True, False):
             after = _hand_over(current, hand, larger)
             hand.drop(current)

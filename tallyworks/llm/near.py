@@ -298,8 +298,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
     links = _compare(_central_pairs(members, hand), nodes, texts, hand)
     components = hand.write(connected_components(links), "components")
-    links = links.union(_settle(members, components, nodes, texts, hand))
-    components = hand.write(connected_components(links), "components")
+    links = components.union(_settle(members, components, nodes, texts, hand))
+    components = hand.write(connected_components(links.toDF("a", "b")), "components")
     placed = nodes.select("node", "doc_id").join(components, "node", "left")
     placed = hand.write(placed.withColumn("component", F.coalesce("component", "node")), "placed")
     names = hand.write(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")), "names")
