@@ -4,11 +4,16 @@ A text's letters are lower-cased and cut into hashed groups of two and three
 characters, with a mark at word edges. The mean of their embeddings goes
 through a linear softmax. Embeddings and weights are trained together by
 stochastic gradient descent on a bounded sample of labelled texts; a further
-part of that sample calibrates the probabilities and the confidence under which
-a text is rejected as being in none of the learned languages.
+part of that sample calibrates the probabilities.
 
 Being linear, a trained model is one table of scores per hashed group, so
 predicting is a lookup and a mean over the whole text.
+
+Probabilities only compare the learned languages with one another, so they do
+not tell whether a text is in any of them. For that, each group has a
+familiarity: the logarithm of its share in the language that uses it most. A
+text is rejected when each of its passages is stranger than nearly all passages
+that were held back from training. One that mixes known languages is familiar.
 """
 
 from __future__ import annotations
@@ -31,10 +36,11 @@ BUCKET_BITS = 16
 DIMENSIONS = 16
 EPOCHS = 6
 FALSE_REJECTS = 0.0005
-ABOVE_CHANCE = 1.25
+SPREADS = 6
+# Groups in a passage that is judged by itself: about 50 words.
+STRETCH = 500
 # Lengths, in words, of the passages drawn from each sampled text.
 PASSAGES = (2, 6, 20, 60, 200, 600)
-CALIBRATED_FROM = 20
 PIECE = 1 << 20
 _models: dict[str, LanguageModel] = {}
 
@@ -45,7 +51,7 @@ def _letters() -> np.ndarray:
 
 
 def subwords(text: str) -> np.ndarray:
-    """Hashed groups of two and three characters of ``text`` (a piece of any text); empty without letters."""
+    """Hashed groups of two and three characters of ``text``, in its order; empty without letters."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     letter = _letters()[codes]
     if not letter.any():
@@ -56,7 +62,10 @@ def subwords(text: str) -> np.ndarray:
     marked = np.concatenate([[0], np.where(letter, codes, 0)[keep], [0]]).astype(np.uint32)
     pairs = marked[:-1] * np.uint32(0x9E3779B1) + marked[1:] * np.uint32(0x85EBCA77)
     triples = pairs[:-1] * np.uint32(0xC2B2AE3D) + marked[2:] * np.uint32(0x27D4EB2F)
-    hashes = np.concatenate([pairs, triples[marked[1:-1] != 0]])
+    both = np.stack([triples, pairs[1:]], axis=1)
+    inside = np.ones(both.shape, dtype=bool)
+    inside[:, 0] = marked[1:-1] != 0
+    hashes = np.concatenate([pairs[:1], both[inside]])
     return (hashes >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
 
 
@@ -65,55 +74,91 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+def strangeness(groups: np.ndarray, familiar: np.ndarray) -> float:
+    """How far the most familiar passage of ``groups`` lies below 0, the usual familiarity.
+
+    A few odd groups tell little, so a text shorter than a passage counts as if
+    filled up with usual ones.
+    """
+    starts = np.arange(max(1, len(groups) // STRETCH)) * STRETCH
+    sizes = np.diff(starts, append=len(groups))
+    sums = np.add.reduceat(familiar[groups], starts, dtype=np.float64)
+    return float((-sums / np.maximum(sizes, STRETCH)).min())
+
+
 @dataclass
 class LanguageModel:
-    """Scores per hashed subword and language, and the confidence that a text needs."""
+    """Scores per hashed subword and language, familiarity per subword, and the strangeness that a text may have."""
 
     languages: list[str]
     scores: np.ndarray
-    threshold: float
+    familiar: np.ndarray
+    limit: float
 
-    def logits(self, text: str) -> np.ndarray | None:
-        """Mean score of the whole text, piece by piece; None without letters."""
-        total, n = np.zeros(len(self.languages)), 0
-        for start in range(0, len(text), PIECE):
+    def identify(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, its probability, and whether the text is rejected; the whole text is read, piece by piece."""
+        text = text or ""
+        total, n, strange = np.zeros(len(self.languages)), 0, (True, np.inf)
+        for start in range(0, len(text) if self.languages else 0, PIECE):
             groups = subwords(text[start : start + PIECE])
+            if not len(groups):
+                continue
             n += len(groups)
             for i, column in enumerate(self.scores):
                 total[i] += column[groups].sum(dtype=np.float64)
-        return total / n if n else None
-
-    def identify(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, its probability, and whether the text is rejected."""
-        logits = self.logits(text or "") if self.languages else None
-        if logits is None:
+            # A short rest says less than any full passage before it.
+            strange = min(strange, (len(groups) < STRETCH, strangeness(groups, self.familiar)))
+        if not n:
             return UNKNOWN, 0.0, True
-        p = _softmax(logits)
+        p = _softmax(total / n)
         best = int(p.argmax())
-        return self.languages[best], float(p[best]), bool(p[best] < self.threshold)
+        return self.languages[best], float(p[best]), strange[1] > self.limit
+
 
+def familiarity(uses: np.ndarray, held: list[np.ndarray]) -> tuple[np.ndarray, float]:
+    """Familiarity per group and the limit of strangeness.
 
-def fit(examples: list[tuple[str, str, bool, int]], seed: int = 0) -> LanguageModel:
-    """Train on (language, passage, for calibration, words) rows."""
+    ``uses`` counts the groups of each language; ``held`` has the groups of
+    passages that are not counted in it. Without either, no limit can be told
+    and nothing is strange.
+    """
+    shares = np.log((uses + 0.5) / (uses + 0.5).sum(axis=1, keepdims=True))
+    familiar = shares.max(axis=0)
+    if not held or not uses.any():
+        return familiar.astype(np.float32), np.inf
+    usual = np.median([familiar[groups].mean() for groups in held])
+    strange = [strangeness(groups, familiar - usual) for groups in held]
+    # Few passages do not show how far the rare ones lie; their spread tells at least.
+    limit = max(np.quantile(strange, 1 - FALSE_REJECTS), SPREADS * np.std(strange))
+    return (familiar - usual).astype(np.float32), float(limit)
+
+
+def fit(examples: list[tuple[str, str, bool]], seed: int = 0) -> LanguageModel:
+    """Train on (language, passage, for calibration) rows."""
     languages = sorted({lang for lang, *_ in examples})
     if not languages:
-        return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS), np.float32), 0.0)
+        return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS), np.float32), np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
     rng = np.random.default_rng(seed)
     embed = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     weights = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     seen = np.zeros(1 << BUCKET_BITS, dtype=bool)
-    train, held = [], []
-    for lang, text, check, words in examples:
-        groups, counts = np.unique(subwords(text), return_counts=True)
+    uses = np.zeros((len(languages), 1 << BUCKET_BITS))
+    train, held, unseen = [], [], []
+    for name, text, check in examples:
+        lang, whole = languages.index(name), subwords(text)
+        groups, counts = np.unique(whole, return_counts=True)
         if len(groups):
-            row = (groups, (counts / counts.sum()).astype(np.float32), languages.index(lang), words)
-            (held if check else train).append(row)
+            (held if check else train).append((groups, (counts / counts.sum()).astype(np.float32), lang))
+            if check:
+                unseen.append(whole)
+            else:
+                uses[lang, groups] += counts
     train = train or held
     steps = EPOCHS * len(train)
     for epoch in range(EPOCHS):
         for i, k in enumerate(rng.permutation(len(train))):
             rate = 2.0 * (1 - (epoch * len(train) + i) / steps)
-            groups, share, lang, _ = train[k]
+            groups, share, lang = train[k]
             mean = share @ embed[groups]
             error = _softmax(mean @ weights)
             error[lang] -= 1
@@ -125,19 +170,12 @@ def fit(examples: list[tuple[str, str, bool, int]], seed: int = 0) -> LanguageMo
     scores = embed @ weights
 
     held = held or train
-    logits = np.array([share @ scores[groups] for groups, share, _, _ in held])
-    truth = np.array([lang for _, _, lang, _ in held])
+    logits = np.array([share @ scores[groups] for groups, share, _ in held])
+    truth = np.array([lang for _, _, lang in held])
     # One temperature makes the probabilities honest on texts that training did not see.
     likelihood = {t: np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in np.geomspace(0.1, 10, 60)}
-    scores /= np.float32(temperature := max(likelihood, key=likelihood.get))
-    p = _softmax(logits / temperature)
-    long_enough = np.array([words >= CALIBRATED_FROM for *_, words in held])
-    right = p.max(axis=1)[(p.argmax(axis=1) == truth) & long_enough]
-    # The few rightly labelled passages under it are all that rejecting may cost. A text that mixes
-    # known languages spreads its probability over them; only one hardly better than chance is unknown.
-    cap = ABOVE_CHANCE / len(languages)
-    threshold = min(float(np.quantile(right, FALSE_REJECTS)), cap) if len(right) else 0.0
-    return LanguageModel(languages, np.ascontiguousarray(scores.T), threshold)
+    scores /= np.float32(max(likelihood, key=likelihood.get))
+    return LanguageModel(languages, np.ascontiguousarray(scores.T), *familiarity(uses, unseen))
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,13 +187,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             draw = random.Random(own)
             for n in PASSAGES:
                 start = draw.randrange(max(1, len(words) - n + 1))
-                passage = words[start : start + n]
-                out.append({"lang": lang, "passage": " ".join(passage), "check": own % 5 == 0, "words": len(passage)})
+                out.append({"lang": lang, "passage": " ".join(words[start : start + n]), "check": own % 5 == 0})
                 if n >= len(words):
                     break
-        yield pa.RecordBatch.from_pylist(
-            out, pa.schema({"lang": pa.string(), "passage": pa.string(), "check": pa.bool_(), "words": pa.int64()})
-        )
+        yield pa.RecordBatch.from_pylist(out, pa.schema({"lang": pa.string(), "passage": pa.string(), "check": pa.bool_()}))
 
 
 def train(labelled: DataFrame, per_language: int = PER_LANGUAGE, seed: int = 0) -> LanguageModel:
@@ -169,7 +204,7 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE, seed: int = 0)
     counts = rows.groupBy("lang").count().withColumnRenamed("lang", "of")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / F.lit(float(1 << 53))
     sample = rows.join(F.broadcast(counts), F.col("lang") == F.col("of")).where(draw * F.col("count") < per_language)
-    examples = sample.select("lang", "text").mapInArrow(_passages, "lang string, passage string, check boolean, words bigint")
+    examples = sample.select("lang", "text").mapInArrow(_passages, "lang string, passage string, check boolean")
     return fit(sorted(tuple(r) for r in examples.collect()), seed)
 
 

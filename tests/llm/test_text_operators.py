@@ -183,6 +183,24 @@ def test_languages_on_unseen_texts(spark):
     assert got[900].lang == got[901].lang == "und" and got[900].rejected and got[901].score == 0
 
 
+def test_only_unlearned_languages_are_rejected(spark):
+    rng = random.Random(7)
+    parts = {"xx": "ka lo mi ten".split(), "yy": "the ing ous ren".split(), "zz": "kathi lous mengo tirou".split()}
+
+    def made_up(lang, n):
+        return " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+
+    known = [(made_up(c, 60), c) for c in ["xx", "yy"] * 60]
+    texts = [made_up("zz", 300), made_up("zz", 60), made_up("xx", 150) + " " + made_up("yy", 150),
+             " ".join(made_up(rng.choice(["xx", "yy"]), 1) for _ in range(300)), made_up("yy", 1), made_up("xx", 300)]
+    for languages in ("xx", "yy"), ("xx",):
+        labelled = spark.createDataFrame([r for r in known if r[1] in languages], "text string, lang string")
+        model = language.train(labelled)
+        rejected = [model.identify(t)[2] for t in texts]
+        assert rejected[:2] == [True, True] and not rejected[5]
+        assert len(languages) == 1 or not any(rejected[2:])
+
+
 def test_contamination_spans(spark):
     rng = random.Random(4)
     item = words(rng, 20)
