@@ -72,6 +72,6 @@ def split_first(line: Column, sep: str = ",") -> tuple[Column, Column]:
     """Key before the first separator and the rest after it ('' without one)."""
     key = F.substring_index(line, sep, 1)
     value = F.when(
-        line.contains(sep), line.substr(F.length(key) + 2, F.lit(1 << 30))
+        line.contains(sep), line.substr(F.length(key) + 2, F.length(line))
     ).otherwise(F.lit(""))
     return key, value

@@ -31,7 +31,7 @@ def clean_line(line: Column, offset: Column | None = None) -> Column:
     if offset is not None:
         cleaned = F.when(
             (offset == 0) & cleaned.startswith(BYTE_ORDER_MARK),
-            F.substring(cleaned, 2, 1 << 30),
+            F.substring(cleaned, 2, F.length(cleaned)),
         ).otherwise(cleaned)
     return F.when(
         cleaned.endswith("\r"), cleaned.substr(F.lit(1), F.length(cleaned) - 1)

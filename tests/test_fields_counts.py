@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.fields import field_count, field_or_null, split_first
 from tallyworks.functions.numbers import parse_count
+from tallyworks.functions.text import clean_line
 from tallyworks.sources.counts import parse_counts, rejected_count_lines
 
 
@@ -38,6 +39,13 @@ def test_split_first(spark, line, key, value):
     assert tuple(df.select(k, v).first()) == (key, value)
 
 
+def test_lines_of_any_length_stay_whole(spark):
+    # A line of over a billion characters is too large for a test; no length but the line's own may bound the rest.
+    line = F.col("line")
+    for rest in split_first(line)[1], clean_line(line, F.col("offset")):
+        assert "length(line)" in str(rest) and str(1 << 30) not in str(rest)
+
+
 @pytest.mark.parametrize(
     "text,expected",
     [
