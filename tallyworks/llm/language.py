@@ -27,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -194,16 +194,19 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, per_language: int = PER_LANGUAGE, seed: int = 0) -> LanguageModel:
-    """Fit a model on ``labelled`` (text, lang), using about ``per_language`` texts of each language.
+    """Fit a model on ``labelled`` (text, lang), using at most ``per_language`` different texts of each language.
 
-    Rows are drawn by a hash of their text, so reruns agree; rows without a
-    text or a language are left out. From each text, short to long passages at
-    random places are sent to the driver, never whole texts.
+    Texts are drawn by their hash, so reruns agree, and copies of a text count
+    once; rows without a text or a language are left out. From each text, short
+    to long passages at random places are sent to the driver, never whole texts.
     """
-    rows = labelled.select("lang", "text").dropna()
-    counts = rows.groupBy("lang").count().withColumnRenamed("lang", "of")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / F.lit(float(1 << 53))
-    sample = rows.join(F.broadcast(counts), F.col("lang") == F.col("of")).where(draw * F.col("count") < per_language)
+    rows = labelled.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("hash")).dropna()
+    counts = rows.select("lang", "hash").distinct().groupBy("lang").count().withColumnRenamed("lang", "of")
+    draw = F.shiftrightunsigned("hash", 11) / F.lit(float(1 << 53))
+    drawn = rows.join(F.broadcast(counts), F.col("lang") == F.col("of")).where(draw * F.col("count") < per_language)
+    # The draw meets the number only on average; the rank makes it a limit.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    sample = drawn.select("lang", "text", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
     examples = sample.select("lang", "text").mapInArrow(_passages, "lang string, passage string, check boolean")
     return fit(sorted(tuple(r) for r in examples.collect()), seed)
 

@@ -201,6 +201,15 @@ def test_only_unlearned_languages_are_rejected(spark):
         assert len(languages) == 1 or not any(rejected[2:])
 
 
+def test_training_draws_each_text_once(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [words(rng, 1)] * 500 + [words(rng, 1) + f" {i}" for i in range(60)]
+    labelled = spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string")
+    monkeypatch.setattr(language, "fit", lambda examples, seed: examples)
+    assert all(0 < len(language.train(labelled, 30, seed)) <= 30 for seed in range(3))
+    assert len(language.train(labelled, 1000)) == len(set(texts))
+
+
 def test_contamination_spans(spark):
     rng = random.Random(4)
     item = words(rng, 20)
