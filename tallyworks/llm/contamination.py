@@ -1,8 +1,9 @@
 r"""Documents that hold passages of benchmark items.
 
-One Aho-Corasick automaton holds every window of the items' normalised words.
+An Aho-Corasick automaton holds every window of the items' normalised words.
 Each document's whole text is normalised the same way and scanned once; matches
-are mapped back to words and to character offsets of the original text.
+are mapped back to words and to character offsets of the original text. Items
+too large for one automaton are dealt to several, used one after another.
 
 Words are runs of letters and digits of ASCII, lower-cased, and of any
 characters beyond ASCII. Normalising works on UTF-8 bytes, where all of the
@@ -11,8 +12,10 @@ latter are bytes over 127.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -21,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 13
-MAX_BENCHMARK_BYTES = 256 << 20
+# Bytes of all windows in one automaton, which takes about 55 times as much memory.
+PART_BYTES = 8 << 20
 
 # Bytes of words stay, A-Z become a-z, all others become a space.
 _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256)
 )
-_automata: dict[str, ahocorasick.Automaton] = {}
+_automata: dict[tuple[str, int], ahocorasick.Automaton] = {}
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -39,6 +43,26 @@ def _joined(words: list[bytes]) -> str:
     return (b" " + b" ".join(words) + b" ").decode("latin-1")
 
 
+def parts_of(items: Iterable[tuple[str, str]], window: int, part_bytes: int) -> Iterator[list[tuple[str, str]]]:
+    """The items in parts whose windows hold about ``part_bytes``; long items are cut so that no window is lost."""
+    part, size = [], 0
+    for item_id, text in items:
+        words = words_of(text)
+        start, n = 0, max(1, len(words) - window + 1) if words else 0
+        while start < n:
+            end = start
+            while end < n and size < part_bytes:
+                size += sum(map(len, words[end : end + window])) + window + 1
+                end += 1
+            part.append((item_id, b" ".join(words[start : end + window - 1]).decode("utf-8", "surrogatepass")))
+            if size >= part_bytes:
+                yield part
+                part, size = [], 0
+            start = end
+    if part:
+        yield part
+
+
 def build_automaton(items: list[tuple[str, str]], window: int = WINDOW) -> ahocorasick.Automaton:
     """Every run of ``window`` words of the items; an item with fewer words is one run."""
     owners: dict[str, set[str]] = defaultdict(set)
@@ -89,7 +113,22 @@ def char_spans(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
     return [(int(chars[starts[run[0]]]), int(chars[ends[run[-1]]])) for run in np.split(hit, cuts)]
 
 
-def contamination(benchmark: DataFrame, window: int = WINDOW, max_bytes: int = MAX_BENCHMARK_BYTES):
+class _Spool:
+    """Arrays of texts in an unnamed file, to be read several times."""
+
+    def __init__(self, batches: Iterable[pa.Array]):
+        self.file = tempfile.TemporaryFile()
+        with pa.ipc.new_stream(self.file, pa.schema({"text": pa.large_string()})) as out:
+            for texts in batches:
+                out.write_batch(pa.record_batch([texts.cast(pa.large_string())], names=["text"]))
+
+    def __iter__(self) -> Iterator[pa.Array]:
+        self.file.seek(0)
+        for batch in pa.ipc.open_stream(self.file):
+            yield batch.column(0)
+
+
+def contamination(benchmark: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES):
     """A function of a text column that returns what it shares with the benchmark.
 
     The result is a struct of n_words, n_hit, items (sorted ids), spans
@@ -98,16 +137,14 @@ def contamination(benchmark: DataFrame, window: int = WINDOW, max_bytes: int = M
     is contaminated when at least a twentieth of its words are hit. Null texts
     have no words; items without words or without an id match nothing.
 
-    Every worker holds the automaton, so the items' texts are sent to all of
-    them; their size is checked first, and a benchmark over ``max_bytes`` is
-    refused (scan it in parts).
+    Every worker holds the items' texts and one automaton. If they need several,
+    a task keeps its texts in a temporary file, scans them with one automaton
+    after another, and judges each text by all matches together.
     """
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"benchmark items hold {size} bytes; the limit for one automaton is {max_bytes}")
-    shared = spark.sparkContext.broadcast([tuple(r) for r in items.distinct().collect()])
+    parts = parts_of(map(tuple, items.toLocalIterator()), window, part_bytes)
+    shared = [spark.sparkContext.broadcast(part) for part in parts] or [spark.sparkContext.broadcast([])]
     name = uuid.uuid4().hex
     kind = pa.struct(
         {
@@ -123,24 +160,36 @@ def contamination(benchmark: DataFrame, window: int = WINDOW, max_bytes: int = M
         "n_words bigint, n_hit bigint, items array<string>, "
         "spans array<struct<start:bigint,end:bigint>>, contaminated boolean"
     )
-    def judge(texts: pa.Array) -> pa.Array:
-        if name not in _automata:  # a worker process serves many tasks
-            _automata.clear()
-            _automata[name] = build_automaton(shared.value, window)
-        out = []
-        for text in texts:
-            text = text.as_py()
-            n_words, hit, found = scan(text, _automata[name])
-            out.append(
-                {
-                    "n_words": n_words,
-                    "n_hit": len(hit),
-                    "items": sorted(found),
-                    "spans": [{"start": a, "end": b} for a, b in char_spans(text, hit)] if len(hit) else [],
-                    "contaminated": 0 < len(hit) and 20 * len(hit) >= n_words,
-                }
-            )
-        return pa.array(out, type=kind)
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for group in ([texts] for texts in batches) if len(shared) < 2 else [_Spool(batches)]:
+            sizes: dict[int, int] = {}
+            hits: dict[int, np.ndarray] = {}
+            items: dict[int, set[str]] = defaultdict(set)
+            for k, part in enumerate(shared):
+                if (name, k) not in _automata:  # a worker process serves many tasks
+                    _automata.clear()
+                    _automata[name, k] = build_automaton(part.value, window)
+                for i, text in enumerate(text for texts in group for text in texts):
+                    sizes[i], hit, found = scan(text.as_py(), _automata[name, k])
+                    if found:
+                        hits[i] = np.union1d(hits[i], hit) if i in hits else hit
+                        items[i] |= found
+            i = 0
+            for texts in group:
+                out = []
+                for text in texts.to_pylist():
+                    n_words, hit = sizes[i], hits.get(i, ())
+                    out.append(
+                        {
+                            "n_words": n_words,
+                            "n_hit": len(hit),
+                            "items": sorted(items.get(i, ())),
+                            "spans": [{"start": a, "end": b} for a, b in char_spans(text, hit)] if len(hit) else [],
+                            "contaminated": 0 < len(hit) and 20 * len(hit) >= n_words,
+                        }
+                    )
+                    i += 1
+                yield pa.array(out, type=kind)
 
     return judge
 

@@ -222,6 +222,19 @@ def test_contamination_spans(spark):
     assert texts[0][span.start : span.end] == item.upper()
 
 
+def test_large_benchmarks_are_scanned_in_parts(spark):
+    rng = random.Random(9)
+    items = [(f"q{i}", words(rng, n)) for i, n in enumerate([1, 5, 13, 14, 40, 300])] + [("é", "é 漢字")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    texts = [f"{a} x {b}" for _, a in items for _, b in items[::2]] + [None, "", words(rng, 400), items[5][1][400:900]]
+    docs = docs_of(spark, texts)
+    whole = sorted(contamination.find_contamination(docs, benchmark).collect())
+    assert sum(r.contaminated for r in whole) > 20
+    for part_bytes in 1, 700:
+        assert len(list(contamination.parts_of(items, 13, part_bytes))) > 5
+        assert sorted(contamination.find_contamination(docs, benchmark, part_bytes=part_bytes).collect()) == whole
+
+
 def test_tagger_gradients():
     rng = np.random.default_rng(5)
     tagger = Tagger.new(3, hidden=3)
