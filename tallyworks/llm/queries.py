@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import contamination, exact, language, mixing, near, personal, substrings, tokens, urls, warc
+from tallyworks.llm import alignment, contamination, exact, language, mixing, near, personal, substrings, tokens, urls, warc
 from tallyworks.storage import scratch_path
 
 TOKEN_LIMIT = 2048
@@ -119,3 +119,14 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         exact.sha256_hex(listed("s.by_pattern")).alias("base_sha256"),
         listed("true").alias("spans"),
     )
+
+
+def aligned_tokenizers(
+    spark: SparkSession, tables_dir: str, byte_level: str = "byte_bpe_50k.json", pieces: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """How two tokenizers cut every document, and how usual their linked tokens are in the corpus."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (byte_level, pieces)]
+    aligned = alignment.align_tokens(_table(spark, tables_dir, "documents"), *files)
+    found = alignment.describe_alignment(aligned, alignment.count_linked_pairs(aligned))
+    digest = F.when(F.col("groups") == "", "").otherwise(exact.sha256_hex(F.col("groups")))
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -99,7 +99,7 @@ def _drops_white_space(spec: str) -> bool:
     return kinds <= {"NFC", "Replace", "Lowercase"} and not touches
 
 
-def _read_file(spark: SparkSession, path: str) -> bytes:
+def read_file(spark: SparkSession, path: str) -> bytes:
     """The tokenizer's file, a few MB, from the driver's disk or any store Spark reads."""
     if "://" not in path:
         with open(path, "rb") as f:
@@ -121,7 +121,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, normalis
     returned as often as they occur.
     """
     spark = docs.sparkSession
-    data = _read_file(spark, tokenizer_path)
+    data = read_file(spark, tokenizer_path)
     version = hashlib.sha256(data).hexdigest()
     shared = spark.sparkContext.broadcast(data)
     name = os.path.basename(tokenizer_path)
