@@ -18,12 +18,15 @@ the links are joined with them.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +35,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.handover import Handover
+from tallyworks.llm.handover import Handover, limit_arrow_batches
 from tallyworks.llm.tokens import read_file
 
 # A single space between characters that are not white space.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
+# Without these, every space is a single one.
+_WIDE = re.compile(r"\A\s|\s\s|\s\Z")
 LANE_PIECES = 64
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 150_000
 ENCODED_AT_ONCE = 4096
 BYTES_AT_ONCE = 2 << 20
-LINKS_AT_ONCE = 1 << 20
+LINKS_AT_ONCE = 1 << 18
 # 17 bytes a pair in every worker: 51 MB.
 BROADCAST_PAIRS = 3_000_000
 _ID_BITS = 20
-_MASK = (1 << _ID_BITS) - 1
+# The usual split of byte-level vocabularies, as ``tokenizers`` names it and as a pattern.
+BYTE_LEVEL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _state: dict[str, object] = {}
 
 
@@ -67,6 +74,32 @@ class Tokens:
     lane_stops: np.ndarray  # after each text's last lane
 
 
+def _byte_level_encoder(spec: bytes):
+    """For a byte-level BPE in a ``tokenizers`` file: a function from strings to token ids, and each id's bytes."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(spec.decode())
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    alphabet = _byte_alphabet()
+    names = tokenizer.get_vocab(with_added_tokens=False)
+    ranks = {bytes(map(alphabet.__getitem__, name)): i for name, i in names.items() if set(name) <= alphabet.keys()}
+    whole = json.loads(spec)
+    merges = ["".join(m.split(" ") if isinstance(m, str) else m) for m in whole["model"]["merges"]]
+    by_rank = [names[m] for m in merges] == list(range(len(ranks) - len(merges), len(ranks)))
+    if by_rank and whole["normalizer"] is None and whole["pre_tokenizer"] == BYTE_LEVEL_SPLIT:
+        # Merges in the order of their ids are what tiktoken applies, in a third of the time.
+        import tiktoken
+
+        encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return lambda texts: list(map(encode, texts)), {i: b for b, i in ranks.items()}
+    return (
+        lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
+        {i: b for b, i in ranks.items()},
+    )
+
+
 class PairEncoder:
     """Encodes texts with both tokenizers, each different piece between single spaces once."""
 
@@ -74,66 +107,79 @@ class PairEncoder:
         # Spark runs a worker for each core; threads of their own would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_str(byte_level.decode())
-        self._a.encode_special_tokens = True
-        self._a.no_truncation()
-        self._a.no_padding()
-        self._b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        alphabet = _byte_alphabet()
-        names = sorted(self._a.get_vocab(with_added_tokens=False).items(), key=lambda v: v[1])
-        self.a_bytes = {i: bytes(map(alphabet.__getitem__, name)) for name, i in names if all(c in alphabet for c in name)}
-        self.b_bytes = {}
-        whole_words = True
-        for i in range(self._b.get_piece_size()):
-            name = self._b.id_to_piece(i)
-            whole_words &= not re.search("[^▁]▁", name)
-            is_byte = self._b.is_byte(i)
-            self.b_bytes[i] = bytes([int(name[3:5], 16)]) if is_byte else name.replace("▁", " ").encode()
-        if max(*self.a_bytes, *self.b_bytes) > _MASK:
+
+        encode_a, a_bytes = _byte_level_encoder(byte_level)
+        model = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        b_bytes = {
+            i: bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
+        }
+        if max(*a_bytes, *b_bytes) >= 1 << _ID_BITS:
             raise ValueError("a vocabulary has more than a million tokens")
         self.a_sizes, self.b_sizes = (
-            np.array([len(v.get(i, b"")) for i in range(max(v) + 1)], dtype=np.int64) for v in (self.a_bytes, self.b_bytes)
+            np.array([len(v.get(i, b"")) for i in range(max(v) + 1)], dtype=np.int64) for v in (a_bytes, b_bytes)
         )
-        self._whole_words = whole_words
+        self._whole_words = not any(re.search("[^▁]▁", name) for name in names)
         self._known_a: dict[str, bytes] = {}
         self._known_b: dict[str, bytes] = {}
         self._altered: set[str] = set()
+        self._sides = (
+            # The second tokenizer puts the space before a text by itself.
+            (self._known_a, lambda part: encode_a([f" {p}" for p in part]), a_bytes.__getitem__),
+            (self._known_b, lambda part: model.encode(part, num_threads=1), b_bytes.__getitem__),
+        )
 
     def _learn(self, missing: list[str]) -> None:
         for start in range(0, len(missing), ENCODED_AT_ONCE):
             part = missing[start : start + ENCODED_AT_ONCE]
-            found = self._a.encode_batch_fast([f" {p}" for p in part], add_special_tokens=False)
-            for piece, a, b in zip(part, (e.ids for e in found), self._b.encode(part, num_threads=1), strict=True):
-                self._known_a[piece] = np.array(a, dtype=np.int32).tobytes()
-                self._known_b[piece] = np.array(b, dtype=np.int32).tobytes()
-                whole = b" " + piece.encode()
-                if whole != b"".join(map(self.a_bytes.__getitem__, a)) or whole != b"".join(map(self.b_bytes.__getitem__, b)):
-                    self._altered.add(piece)
+            for known, encode, spelled in self._sides:
+                found = encode(part)
+                ids, at = array("i", chain.from_iterable(found)), 0
+                raw = ids.tobytes()
+                for piece, own in zip(part, found, strict=True):
+                    known[piece] = raw[at : at + 4 * len(own)]
+                    at += 4 * len(own)
+                if b"".join(map(spelled, ids)) != f" {' '.join(part)}".encode():
+                    self._altered.update(p for p, own in zip(part, found, strict=True) if b"".join(map(spelled, own)) != f" {p}".encode())
+
+    def _encode_pieces(self, pieces: pa.DictionaryArray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of all pieces in a row and where each piece's end, by both tokenizers."""
+        different = pieces.dictionary.to_pylist()
+        missing = [p for p in different if p not in self._known_a]
+        if len(self._known_a) + len(missing) > REMEMBERED_PIECES:
+            # The pieces seen last hold the frequent ones.
+            for known, *_ in self._sides:
+                kept = {p: known[p] for p in different if p in known}
+                known.clear()
+                known.update(kept)
+            self._altered.intersection_update(kept)
+        self._learn(missing)
+        out = []
+        for known, *_ in self._sides:
+            own = [known[p] for p in different]
+            stops = np.cumsum([len(ids) // 4 for ids in own], dtype=np.int64)
+            lists = _lists(stops, np.frombuffer(b"".join(own), dtype=np.int32)).take(pieces.indices)
+            out.append((lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)))
+        return out
 
     def encode(self, texts: list[str | None]) -> Tokens:
         """A text that either tokenizer does not give back byte by byte has no tokens."""
-        cut = [(_BREAK.split(t) if self._whole_words else [t]) if t else [] for t in texts]
-        missing = set().union(*cut).difference(self._known_a)
-        if len(self._known_a) + len(missing) > REMEMBERED_PIECES:
-            for known in (self._known_a, self._known_b, self._altered):
-                known.clear()
-            missing = set().union(*cut)
-        self._learn(list(missing))
-        a, b, a_sizes, b_sizes, lane_stops = [], [], [], [], []
-        for pieces in cut:
-            if self._altered and not self._altered.isdisjoint(pieces):
-                pieces = []
-            for start in range(0, len(pieces), LANE_PIECES):
-                lane = pieces[start : start + LANE_PIECES]
-                a.append(b"".join(map(self._known_a.__getitem__, lane)))
-                b.append(b"".join(map(self._known_b.__getitem__, lane)))
-                a_sizes.append(len(a[-1]) // 4)
-                b_sizes.append(len(b[-1]) // 4)
-            lane_stops.append(len(a))
-        ids = [np.frombuffer(b"".join(side), dtype=np.int32) for side in (a, b)]
-        return Tokens(*ids, np.cumsum(a_sizes, dtype=np.int64), np.cumsum(b_sizes, dtype=np.int64), np.array(lane_stops, np.int64))
+        cut = [self._cut(t) if t else [] for t in texts]
+        pieces = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
+        sides = self._encode_pieces(pieces)
+        if not self._altered.isdisjoint(pieces.dictionary.to_pylist()):
+            return self.encode([None if not self._altered.isdisjoint(own) else t for t, own in zip(texts, cut, strict=True)])
+        stops = np.cumsum([len(own) for own in cut], dtype=np.int64)
+        ends = [np.arange(start + LANE_PIECES, stop, LANE_PIECES) for start, stop in zip([0, *stops], stops, strict=False)]
+        lanes = np.concatenate([x for end, stop in zip(ends, stops, strict=True) for x in (end, [stop])] or [stops]).astype(np.int64)
+        lanes = np.unique(lanes[lanes > 0])  # texts without pieces have no lane
+        (a, a_stops), (b, b_stops) = sides
+        return Tokens(a, b, a_stops[lanes - 1], b_stops[lanes - 1], np.searchsorted(lanes, stops, side="right"))
+
+    def _cut(self, text: str) -> list[str]:
+        if not self._whole_words:
+            return [text]
+        return _BREAK.split(text) if _WIDE.search(text) else text.split(" ")
 
 
 def merge_in_lockstep(
@@ -191,9 +237,11 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str) -> Dat
     in it are plain text. ``moves`` has a byte for each link, see
     ``merge_in_lockstep``. Null and empty texts have no tokens, nor has a text
     that one tokenizer alters. ``place`` is a number of each row's own, so
-    repeated rows stay apart. Other columns are ignored.
+    repeated rows stay apart. Other columns are ignored. Lowers the session's Arrow
+    batch size to 1,000 rows.
     """
     spark = docs.sparkSession
+    limit_arrow_batches(spark)
     files = [read_file(spark, path) for path in (byte_level_path, pieces_path)]
     shared = spark.sparkContext.broadcast(files)
     name = uuid.uuid4().hex
@@ -264,6 +312,7 @@ def _held_pairs(links: Links) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _state.clear()  # the tokenizers are not needed any more
     held, size = [], 0
 
     def counted() -> pa.RecordBatch:
@@ -273,7 +322,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in _aligned_parts(batches):
         held.append(_held_pairs(links_of(part))[1])
         size += len(held[-1])
-        if size > 4 * LINKS_AT_ONCE:
+        if size > 8 * LINKS_AT_ONCE:
             yield counted()
             held, size = [], 0
     if held:
@@ -293,28 +342,28 @@ def count_linked_pairs(aligned: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _written_ids(size: int) -> list[str]:
-    """Every id in decimal, followed by a comma, a bar or a semicolon."""
-    return [f"{i}{end}" for end in ",|;" for i in range(size)]
+def _written_ids(size: int) -> pa.Array:
+    """Every id in decimal, followed by a comma, a bar, a semicolon and nothing."""
+    return pa.array([f"{i}{end}" for end in (",", "|", ";", "") for i in range(size)])
 
 
-def groups_as_text(batch: pa.RecordBatch, links: Links) -> list[str]:
+def groups_as_text(batch: pa.RecordBatch, links: Links) -> pa.Array:
     """Groups as ``a1,a2|b1;a3|b2,b3``: ids of A and of B between two cuts."""
-    if not len(links.moves):
-        return [""] * batch.num_rows
     cut = links.moves == 3
     group = np.cumsum(cut) - cut
     a_moves, b_moves = links.moves & 1 > 0, links.moves & 2 > 0
     a_ids, b_ids = _ids(batch, "a_ids"), _ids(batch, "b_ids")
-    size = 1 << int(max(a_ids.max(), b_ids.max())).bit_length()
+    size = 1 << int(max(a_ids.max(initial=0), b_ids.max(initial=0))).bit_length()
     order = np.zeros(len(a_ids) + len(b_ids), dtype=np.int64)
     # A group's A ids come after all B ids of the groups before it, its B ids after its own A ids too.
     order[np.arange(len(a_ids)) + np.append(0, np.cumsum(b_moves)[cut])[group[a_moves]]] = a_ids + size * cut[a_moves]
     order[np.arange(len(b_ids)) + np.cumsum(a_moves)[cut][group[b_moves]]] = b_ids + 2 * size * cut[b_moves]
-    words = list(map(_written_ids(size).__getitem__, order.tolist()))
-    tokens = sum(pc.list_value_length(batch.column(c)).to_numpy(zero_copy_only=False) for c in ("a_ids", "b_ids"))
-    stops = np.cumsum(tokens)
-    return ["".join(words[stop - n : stop])[:-1] for n, stop in zip(tokens.tolist(), stops.tolist(), strict=True)]
+    stops = np.cumsum(sum(pc.list_value_length(batch.column(c)).to_numpy() for c in ("a_ids", "b_ids")), dtype=np.int64)
+    order[stops[stops > 0] - 1] = order[stops[stops > 0] - 1] % size + 3 * size
+    words = _written_ids(size).take(pa.array(order))
+    # The words lie in one buffer, one after the other.
+    offsets = np.frombuffer(words.buffers()[1], dtype=np.int32)[: len(words) + 1] if len(words) else np.zeros(1, np.int32)
+    return pa.Array.from_buffers(pa.string(), len(stops), [None, pa.py_buffer(offsets[np.append(0, stops)]), words.buffers()[2]])
 
 
 def describe_alignment(aligned: DataFrame, pairs: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
@@ -353,7 +402,7 @@ def describe_alignment(aligned: DataFrame, pairs: DataFrame, broadcast_pairs: in
                             count_sum,
                         )
                     ),
-                    pa.array(groups_as_text(part, links), pa.string()),
+                    groups_as_text(part, links),
                 ],
                 ["place", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
             )

@@ -21,6 +21,17 @@ def sent_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
+def limit_arrow_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most ``rows`` rows at once to Python tasks of this session, for rows that hold whole texts' worth of tokens.
+
+    The setting stays, as a lazy result is computed after its function has returned.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(name))
+    if current <= 0 or current > rows:
+        spark.conf.set(name, rows)
+
+
 class Handover:
     """Writes hand-over tables and removes those that no result reads any more."""
 
