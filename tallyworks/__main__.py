@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from tallyworks.operators.ranking import DEFAULT_LEVELS
 from tallyworks.plans import access, counts, index, words
+from tallyworks.sources.generator import LAYOUTS, write_generated_log
 
 
 def _session() -> SparkSession:
@@ -78,6 +79,13 @@ def main(argv: list[str] | None = None) -> int:
         if name == "top-ips":
             sp.add_argument("--levels", type=int, default=DEFAULT_LEVELS)
 
+    sp = sub.add_parser("generate-log", help="load-test log lines, one made-up client each")
+    sp.add_argument("output")
+    sp.add_argument("lines", type=int)
+    sp.add_argument("--time", default="2016-09-27 16:10:27", help="the time of all lines")
+    sp.add_argument("--layout", choices=LAYOUTS, default="space", help="csv can be read by the log jobs")
+    sp.add_argument("--files", type=int, default=1)
+
     args = p.parse_args(argv)
     spark = _session()
     j = args.job
@@ -115,6 +123,8 @@ def main(argv: list[str] | None = None) -> int:
         if len(args.outputs) != 2:
             p.error("top-ips needs a totals output folder and a top output folder")
         access.run_top_ips(spark, args.input, args.outputs[0], args.outputs[1], args.begin, args.end, args.levels, args.clock)
+    elif j == "generate-log":
+        write_generated_log(spark, args.output, args.lines, args.time, args.layout, args.files)
     return 0
 
 

@@ -62,6 +62,39 @@ def top_words(lines: DataFrame, levels: int = DEFAULT_LEVELS, method: str = "nor
     return top_count_levels(word_count(lines, method), "count", levels)
 
 
+def word_relevance_by_file(lines: DataFrame) -> DataFrame:
+    """(file_name, word, count, score): how much a word tells about a file.
+
+    score is the word's share of the file's words times ln(files / files with
+    the word), so a word that every file uses scores 0. Files without words
+    don't count.
+    """
+    counts = word_count_by_file(lines, "normalized")
+    sizes = counts.groupBy("file_name").agg(F.sum("count").alias("size"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    rarity = F.ln(sizes.agg(F.count("*")).scalar() / F.col("files"))
+    return (
+        counts.join(sizes, "file_name")
+        .join(spread, "word")
+        .select("file_name", "word", "count", (F.col("count") / F.col("size") * rarity).alias("score"))
+    )
+
+
+def word_neighbours(lines: DataFrame) -> DataFrame:
+    """(first, second, count, expected): neighbouring words of a line, and how often chance would join them.
+
+    expected is (pairs that start with first) * (pairs that end with second) / (all pairs).
+    """
+    tokens = lines.select(tokenizer("normalized")(F.col("line")).alias("words")).where(F.size("words") > 1)
+    pairs = F.arrays_zip(F.expr("slice(words, 1, size(words) - 1)").alias("first"), F.expr("slice(words, 2, size(words))").alias("second"))
+    counts = count_by_key(tokens.select(F.explode(pairs).alias("pair")).select("pair.first", "pair.second"), "first", "second")
+    starts = counts.groupBy("first").agg(F.sum("count").alias("starting"))
+    ends = counts.groupBy("second").agg(F.sum("count").alias("ending"))
+    everything = counts.agg(F.sum("count")).scalar()
+    expected = F.col("starting").cast("double") * F.col("ending") / everything
+    return counts.join(starts, "first").join(ends, "second").select("first", "second", "count", expected.alias("expected"))
+
+
 # File-to-file entry points -------------------------------------------------
 
 

@@ -29,12 +29,7 @@ def write_sequence_counts(df: DataFrame, path: str, key: str = "word", count: st
         .cast("int")
         .alias("n"),
     )
-    checked.rdd.map(lambda r: (r[0], r[1])).saveAsNewAPIHadoopFile(
-        path,
-        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        keyClass=TEXT,
-        valueClass=INT,
-    )
+    checked.rdd.map(tuple).saveAsSequenceFile(path)
 
 
 def read_sequence_counts(

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.files import file_stem
+from tallyworks.storage import path_exists, remove_path
 
 MODES = ("errorifexists", "overwrite", "append", "ignore")
 
-# Committer option that suppresses the _SUCCESS marker file.
-NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+SUCCESS_MARKER = "_SUCCESS"
 
 
 def delimited(*columns: str, sep: str = "\t") -> Column:
@@ -38,7 +38,8 @@ def write_lines(
 
     ``mode="errorifexists"`` (the default) fails when ``path`` exists;
     ``"overwrite"`` replaces it. With ``partition_by`` every distinct value gets
-    its own ``<column>=<value>/`` folder and no empty file is written.
+    its own ``<column>=<value>/`` folder and no empty file is written. Without
+    ``success_marker``, the marker file that Spark leaves is removed again.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -46,11 +47,12 @@ def write_lines(
     if partition_by is not None:
         cols.append(F.col(partition_by))
     writer = df.select(*cols).write.mode(mode)
-    if not success_marker:
-        writer = writer.options(**NO_SUCCESS_MARKER)
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
+    untouched = mode == "ignore" and path_exists(df.sparkSession, path)
     writer.text(path)
+    if not success_marker and not untouched:
+        remove_path(df.sparkSession, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
 def write_by_stem(

@@ -49,6 +49,11 @@ def remove_path(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def version_path(base: str, version: int) -> str:
     return f"{base.rstrip('/')}/{VERSION_PREFIX}{version:020d}"
 

@@ -23,7 +23,7 @@ from tallyworks.functions.files import file_stem
 from tallyworks.functions.times import format_stamp, legacy_fields, legacy_time, parse_time_24h
 from tallyworks.operators.aggregate import item_multiplicities
 from tallyworks.operators.ranking import DEFAULT_LEVELS, sort_by_count
-from tallyworks.plans import access, counts, index, words
+from tallyworks.plans import access, citations, counts, index, visits, words
 from tallyworks.reference_sql import (
     COUNTS_CTE,
     DEFAULT_RANGE,
@@ -46,6 +46,7 @@ from tallyworks.sinks.sequence import read_sequence_counts, write_sequence_count
 from tallyworks.sinks.text import read_by_stem, write_by_stem, write_lines
 from tallyworks.sources.counts import parse_counts as parse_count_lines
 from tallyworks.sources.counts import rejected_count_lines
+from tallyworks.sources.generator import generate_access_log
 from tallyworks.sources.lines import (
     distinct_lines,
     read_line_table,
@@ -178,6 +179,30 @@ def top_words(spark: SparkSession, tables_dir: str, levels: int = DEFAULT_LEVELS
     return words.top_words(text_lines(spark, tables_dir), levels)
 
 
+WORD_RELEVANCE_BY_FILE_SQL = f"""WITH {TEXT_CTE}, counts AS (
+  SELECT file_name, word, count(*) AS count FROM (SELECT file_name, unnest({NORMALIZED_WORDS}) AS word FROM txt) GROUP BY ALL)
+SELECT file_name, word, count,
+       count / sum(count) OVER (PARTITION BY file_name) * ln((SELECT count(DISTINCT file_name) FROM counts) / count(*) OVER (PARTITION BY word)) AS score
+FROM counts"""
+
+
+def word_relevance_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each file is about: its words, weighed against how many files use them."""
+    return words.word_relevance_by_file(text_lines(spark, tables_dir))
+
+
+WORD_NEIGHBOURS_SQL = f"""WITH {TEXT_CTE}, pairs AS (
+  SELECT w[i] AS first, w[i + 1] AS second, count(*) AS count
+  FROM (SELECT w, unnest(range(1, len(w))) AS i FROM (SELECT {NORMALIZED_WORDS} AS w FROM txt)) GROUP BY ALL)
+SELECT first, second, count, sum(count) OVER (PARTITION BY first) * sum(count) OVER (PARTITION BY second) / (SELECT sum(count) FROM pairs) AS expected
+FROM pairs"""
+
+
+def word_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words, how often they stand together and how often chance would put them there."""
+    return words.word_neighbours(text_lines(spark, tables_dir))
+
+
 TOKENIZE_WHITESPACE_SQL = f"WITH {TEXT_CTE} SELECT file_name, \"offset\", CAST(generate_subscripts(w, 1) - 1 AS BIGINT) AS position, unnest(w) AS word FROM (SELECT file_name, \"offset\", {WHITESPACE_WORDS} AS w FROM txt)"
 
 
@@ -424,6 +449,84 @@ def write_counts_by_stem(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_by_stem(spark, path)
 
 
+VISITS_CTE = """visited AS (
+  SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY ts, file_name, "offset" ROWS UNBOUNDED PRECEDING) AS visit FROM (
+    SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts, file_name, "offset") <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM hits))"""
+IP_VISITS_SQL = f"WITH {HITS_CTE}, {VISITS_CTE} SELECT ip, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS hits FROM visited GROUP BY ip, visit"
+
+
+def ip_visits(spark: SparkSession, tables_dir: str, gap_minutes: int = visits.VISIT_GAP_MINUTES) -> DataFrame:
+    """Each address's hits grouped into visits, which end when it stays silent for longer than the gap."""
+    return visits.visits(hits(spark, tables_dir, ranged=False), gap_minutes)
+
+
+VISITORS_BY_DAY_SQL = f"""WITH {HITS_CTE}, daily AS (
+  SELECT DISTINCT CAST(ts AS DATE) AS day, ip, count(*) OVER (PARTITION BY CAST(ts AS DATE)) AS hits,
+         min(CAST(ts AS DATE)) OVER (PARTITION BY ip) AS first_day FROM hits)
+SELECT day, any_value(hits) AS hits, count(*) AS ips, count(*) FILTER (WHERE day = first_day) AS new_ips FROM daily GROUP BY day"""
+
+
+def visitors_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits, addresses and addresses seen for the first time, per day."""
+    return visits.visitors_by_day(hits(spark, tables_dir, ranged=False))
+
+
+PEAK_RATE_BY_IP_SQL = f"""WITH {HITS_CTE}, seconds AS (SELECT ip, ts, count(*) AS n FROM hits GROUP BY ip, ts), spans AS (
+  SELECT ip, ts, sum(n) OVER (PARTITION BY ip ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS hits FROM seconds)
+SELECT ip, CAST(hits AS BIGINT) AS peak_hits, ts AS peak_at FROM spans QUALIFY row_number() OVER (PARTITION BY ip ORDER BY hits DESC, ts) = 1"""
+
+
+def peak_rate_by_ip(spark: SparkSession, tables_dir: str, span_seconds: int = visits.SPAN_SECONDS) -> DataFrame:
+    """Each address's busiest minute, as a basis for rate limits."""
+    return visits.peak_rates(hits(spark, tables_dir, ranged=False), span_seconds)
+
+
+def page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits with the page, status and sent bytes of their lines, as texts; a missing field is empty."""
+    def part(i: int):
+        return F.split_part("line", F.lit(","), F.lit(i))
+
+    fields = {"page": visits.requested_page(part(4)), "status": part(5), "sent": part(6)}
+    return log_hits(log_lines(spark, tables_dir).withColumns(fields), keep=tuple(fields))
+
+
+REQUESTS_CTE = r"""requests AS (
+  SELECT hits.*, regexp_extract(regexp_replace(split_part(line, ',', 4), '^[^ ]* ', ''), '^[^ ?]*') AS page,
+         split_part(line, ',', 5) AS status, split_part(line, ',', 6) AS sent
+  FROM hits JOIN log USING (file_name, "offset"))"""
+PAGE_REPORT_SQL = f"""WITH {HITS_CTE}, {REQUESTS_CTE}
+SELECT page, count(*) AS hits, count(DISTINCT ip) AS ips, count(*) FILTER (WHERE regexp_full_match(status, '[45][0-9][0-9]')) AS errors,
+       CAST(sum(CASE WHEN regexp_full_match(sent, '[0-9]{{1,15}}') THEN CAST(sent AS BIGINT) ELSE 0 END) AS BIGINT) AS bytes
+FROM requests GROUP BY page"""
+
+
+def page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand, audience, errors and bytes sent of every requested page."""
+    return visits.page_demand(page_requests(spark, tables_dir))
+
+
+PAGE_FLOW_SQL = f"""WITH {HITS_CTE}, {REQUESTS_CTE}, following AS (
+  SELECT page, ts, lead(page) OVER w AS next_page, lead(ts) OVER w AS next_ts FROM requests
+  WINDOW w AS (PARTITION BY ip ORDER BY ts, file_name, "offset"))
+SELECT page AS from_page, next_page AS to_page, count(*) AS steps FROM following WHERE next_ts - ts <= INTERVAL 30 MINUTE GROUP BY ALL"""
+
+
+def page_flow(spark: SparkSession, tables_dir: str, gap_minutes: int = visits.VISIT_GAP_MINUTES) -> DataFrame:
+    """How often each page is followed by each other within a visit."""
+    return visits.page_steps(page_requests(spark, tables_dir).drop("status", "sent"), gap_minutes)
+
+
+LOAD_TEST_LOG_SQL = f"WITH {LOG_CTE} SELECT '192.168.0.' || i || ' 20160927041027' AS line FROM (SELECT unnest(range(1, count(*) + 1)) AS i FROM log)"
+
+
+def load_test_log(spark: SparkSession, tables_dir: str, n: int | None = None, ts: str = "2016-09-27 16:10:27") -> DataFrame:
+    """Load-test lines, one made-up client each; by default as many as the collected logs have."""
+    if n is None:
+        n = distinct_lines(log_lines(spark, tables_dir).select("file_name", "offset")).count()
+    return generate_access_log(spark, n, ts)
+
+
 # Pairs -----------------------------------------------------------------------------
 
 
@@ -497,6 +600,20 @@ def top_cited(spark: SparkSession, tables_dir: str, levels: int = DEFAULT_LEVELS
     return index.top_cited(parse_pairs(spark, tables_dir), levels)
 
 
+def citation_rank(spark: SparkSession, tables_dir: str, damping: float = citations.DAMPING) -> DataFrame:
+    """Documents weighted by the weight of those that cite them; ranks sum to 1."""
+    return citations.citation_rank(parse_pairs(spark, tables_dir), damping)
+
+
+CO_CITED_VALUES_SQL = f"""WITH {PAIRS_CTE}, links AS (SELECT DISTINCT key, value FROM pairs WHERE key <> '' AND value <> '')
+SELECT a.value AS value_a, b.value AS value_b, count(*) AS count FROM links a JOIN links b ON a.key = b.key AND a.value < b.value GROUP BY ALL"""
+
+
+def co_cited_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values cited together, with the number of keys that cite both."""
+    return citations.co_cited_values(parse_pairs(spark, tables_dir))
+
+
 WRITE_KEY_VALUE_LINES_SQL = f"WITH {PAIRS_CTE} SELECT value || chr(9) || coalesce(string_agg(nullif(key, ''), ',' ORDER BY key), '') AS line FROM pairs GROUP BY value"
 
 
@@ -510,6 +627,15 @@ def write_key_value_lines(spark: SparkSession, tables_dir: str, sep: str = "\t")
 # Reference SQL by report name (DuckDB dialect, tables registered as views).
 REFERENCE_SQL = {
     "ip_counts_by_day": IP_COUNTS_BY_DAY_SQL,
+    "ip_visits": IP_VISITS_SQL,
+    "visitors_by_day": VISITORS_BY_DAY_SQL,
+    "peak_rate_by_ip": PEAK_RATE_BY_IP_SQL,
+    "page_report": PAGE_REPORT_SQL,
+    "page_flow": PAGE_FLOW_SQL,
+    "load_test_log": LOAD_TEST_LOG_SQL,
+    "word_relevance_by_file": WORD_RELEVANCE_BY_FILE_SQL,
+    "word_neighbours": WORD_NEIGHBOURS_SQL,
+    "co_cited_values": CO_CITED_VALUES_SQL,
     "parse_counts": PARSE_COUNTS_SQL,
     "merge_count_files": MERGE_COUNT_FILES_SQL,
     "top_count_levels_from_files": TOP_COUNT_LEVELS_FROM_FILES_SQL,

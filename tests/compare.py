@@ -19,6 +19,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
 def _norm(v):
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, float):
+        return float(f"{v:.9g}") + 0.0  # sums may differ in their last digits
     return v
 
 
