@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyworks.llm.handover import Handover
 
@@ -78,12 +79,19 @@ def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     The row with the largest doc_id stays; between rows that share it, the one
     whose other columns sort last. A null text equals an empty one.
     """
-    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text"]
+    # Maps have no order, but their entries do.
+    maps = {f.name for f in docs.schema if isinstance(f.dataType, T.MapType)}
+    others = [
+        (F.map_entries(F.col(f"`{c}`")) if c in maps else F.col(f"`{c}`")).alias(f"c{i}")
+        for i, c in enumerate(docs.columns)
+        if c != "text"
+    ]
     row = F.struct(F.col("doc_id"), *others, F.col("text").isNotNull().alias("has_text"))
     winners = combine_copies(docs.select("text", row.alias("best")), "best", salts=salts)
-    return winners.select(
-        *[
-            F.when(F.col("best.has_text"), F.col("text")).alias(c) if c == "text" else F.col(f"best.c{i}").alias(c)
-            for i, c in enumerate(docs.columns)
-        ]
-    )
+
+    def restored(i: int, name: str) -> Column:
+        if name == "text":
+            return F.when(F.col("best.has_text"), F.col("text"))
+        return F.map_from_entries(f"best.c{i}") if name in maps else F.col(f"best.c{i}")
+
+    return winners.select(*[restored(i, c).alias(c) for i, c in enumerate(docs.columns)])

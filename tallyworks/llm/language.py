@@ -241,6 +241,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without rejected rows, all columns as they are."""
+    """``docs`` without rejected rows, all columns as they are.
+
+    A model that has learned no language can't tell a foreign text: every row stays.
+    """
+    if not model.languages:
+        return docs
     identify = identifier(docs.sparkSession, model)
     return docs.where(~identify(F.col("text"))["rejected"])

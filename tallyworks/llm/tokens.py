@@ -116,8 +116,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, normalis
 
     ``normalise`` is applied to texts before their digests are taken and before
     they are encoded; by default it makes null texts empty. The cache at
-    ``cache_path`` is a Parquet table that is created when absent; one job at a
-    time may append to it. Other columns are ignored, and repeated rows are
+    ``cache_path`` is a Parquet table that is created when absent; several jobs
+    may append to it at once. Other columns are ignored, and repeated rows are
     returned as often as they occur.
     """
     spark = docs.sparkSession
@@ -150,4 +150,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, normalis
     rows = docs.select("doc_id", normalise(F.col("text")).alias("text")).select(
         "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), sha256_hex(F.col("text")).alias("digest")
     )
-    return rows.join(cached().select("digest", "n_tokens"), "digest").select("doc_id", "n_bytes", "n_tokens")
+    # Jobs that append at the same time may both store a text; its count is the same.
+    known = cached().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    return rows.join(known, "digest").select("doc_id", "n_bytes", "n_tokens")

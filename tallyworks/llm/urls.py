@@ -3,9 +3,10 @@
 URLs are compared in a canonical form. The listed ones fill a blocked Bloom
 filter: a hash picks one block, and four more bits of the hash set or test four
 bits of that block's single word, so a test reads one row. The filter has a
-fixed number of blocks, so its size is bounded whatever the list's length, and
-it can be sent to every task. Only the URLs it lets through are shuffled, to an
-exact join with the list that removes the false positives.
+block for every three or so listed URLs, which keeps false positives under 1 %
+whatever the list's length. It is sent to every task while it is small, and
+joined by block beyond that. Only the URLs it lets through meet the list itself,
+in an exact join that removes the false positives.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.handover import Handover
+from tallyworks.llm.handover import BROADCAST_ROWS, Handover, sent_if_small
 
-# 2^20 blocks of 64 bits: at most 16 MB as rows of (block, bits); a million URLs give under 1 % false positives.
-BLOCK_BITS = 20
+URLS_PER_BLOCK = 3
+LEAST_BLOCK_BITS = 4
 
 # Action, host and path; a rule covers its host's subdomains and paths that start with its path.
 SITE_RULES = [
@@ -67,6 +68,11 @@ def site_rule(host: Column, path: Column, rules=None) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<action:string,rule:string>")
 
 
+def filter_bits(listed: int) -> int:
+    """Bits that number the blocks of a filter for so many listed URLs."""
+    return max(LEAST_BLOCK_BITS, (listed // URLS_PER_BLOCK).bit_length())
+
+
 def _block(key: Column, block_bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 64 - block_bits)
 
@@ -80,12 +86,12 @@ def _bits(key: Column) -> Column:
     return word
 
 
-def bloom_filter(keys: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def bloom_filter(keys: DataFrame, block_bits: int) -> DataFrame:
     """Rows of (block, bits) for the column ``key``; 2^block_bits rows at most."""
     return keys.groupBy(_block(F.col("key"), block_bits).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
 
 
-def filter_urls(urls: DataFrame, listed: DataFrame, rules=None, block_bits: int = BLOCK_BITS) -> DataFrame:
+def filter_urls(urls: DataFrame, listed: DataFrame, rules=None, broadcast_blocks: int = BROADCAST_ROWS) -> DataFrame:
     """A verdict for every row of ``urls`` (``id``, ``url``; other columns are ignored).
 
     Site rules decide first; other URLs are blocked when ``listed`` (``url``)
@@ -97,7 +103,8 @@ def filter_urls(urls: DataFrame, listed: DataFrame, rules=None, block_bits: int
     keys = listed.select(canonical_url(F.col("url")).alias("key")).where("key is not null").distinct()
     # Written, so that the join below starts from scans and a URL in many rows can be split.
     keys = hand.write(keys, "listed-urls")
-    blocks = F.broadcast(bloom_filter(keys, block_bits))
+    block_bits = filter_bits(keys.count())
+    blocks = sent_if_small(hand.write(bloom_filter(keys, block_bits), "url-filter"), broadcast_blocks)
     rows = urls.select("id", "url", canonical_url(F.col("url")).alias("key")).withColumn(
         "block", _block(F.col("key"), block_bits)
     )

@@ -130,7 +130,8 @@ class WarcReader(DataSourceReader):
         found = store.get_file_info(fs.FileSelector(root, recursive=True))
         inner = [(f.path, f.path[len(root) :].split("/")) for f in found if f.is_file]
         visible = {p for p, parts in inner if not any(x.startswith(("_", ".")) for x in parts)}
-        return plan_files([(f.path, f.size) for f in found if f.path in visible and re.search(r"\.warc(\.gz)?$", f.path)])
+        files = [(f.path, f.size) for f in found if f.path in visible and re.search(r"\.warc(\.gz)?$", f.path)]
+        return plan_files(files) or [Files([])]  # Spark reads one partition at least
 
     def records(self, path: str) -> Iterator[dict]:
         """The wanted records of one file, as rows."""
@@ -245,7 +246,7 @@ class WarcDataSource(DataSource):
 
 
 def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """The records under ``path``. Turns on filter push-down to Python data sources in the session."""
+    """The records under ``path``; none if the folder holds no archives. Turns on filter push-down to Python data sources in the session."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)

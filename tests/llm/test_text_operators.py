@@ -82,6 +82,13 @@ def test_exact_copies(spark, odd):
     assert sorted(r.doc_id for r in kept.collect()) == [w[0] for w in want if w[3]]
 
 
+def test_exact_copies_keep_maps(spark):
+    docs = spark.createDataFrame([(1, "a", {"k": 1}), (2, "a", {"k": 2, "j": 3}), (3, "b", None)], "doc_id long, text string, tags map<string,int>")
+    kept = exact.drop_copies(docs)
+    assert kept.schema["tags"].dataType == docs.schema["tags"].dataType
+    assert sorted(map(tuple, kept.collect()), key=str) == [(2, "a", {"k": 2, "j": 3}), (3, "b", None)]
+
+
 def test_texts_that_share_a_digest_stay_apart(spark):
     rows = docs_of(spark, ["aa", "bb", "aa"]).select("text", "doc_id")
     got = exact.combine_copies(rows, "doc_id", digest=lambda t: F.length(t).cast("string")).collect()
@@ -110,14 +117,26 @@ def test_url_verdicts(spark):
             (6, "https://bad.io/p/?utm_source=z"), (7, "https://fine.io/"), (8, "http://q.net?a=/en/")]
     pages = spark.createDataFrame(rows, "id long, url string")
     listed = spark.createDataFrame([("http://BAD.io/p",), (None,), ("http://bad.io/p/",)], "url string")
-    got = {r.id: (r.host, r.path, r.rule, r.verdict) for r in urls.filter_urls(pages, listed, block_bits=4).collect()}
-    assert got == {
+    results = [urls.filter_urls(pages, listed, broadcast_blocks=n).collect() for n in (1000, 0)]
+    sent, joined = ({r.id: (r.host, r.path, r.rule, r.verdict) for r in rows} for rows in results)
+    assert sent == joined == {
         1: ("a.example.net", "/en/1", "example.net/en/", "allow"), 2: ("b.net", "/x", "net/", "block"),
         3: ("x.org", "/fr/", "org/fr/", "allow"), 4: ("", "", None, "allow"), 5: ("", "", None, "allow"),
         6: ("bad.io", "/p/", None, "block"), 7: ("fine.io", "/", None, "allow"), 8: ("q.net", "", None, "allow"),
     }
 
 
+def test_url_filter_grows_with_its_list(spark):
+    for n in 100, 50_000:
+        listed, others = (spark.range(start, start + n).select(F.concat(F.lit("site"), "id").alias("key")) for start in (0, 10**6))
+        bits = urls.filter_bits(n)
+        blocks = urls.bloom_filter(listed, bits)
+        assert blocks.count() <= 2**bits <= n
+        tested = others.union(listed).withColumn("block", urls._block(F.col("key"), bits)).join(blocks, "block")
+        passed = tested.where(F.col("bits").bitwiseAND(urls._bits(F.col("key"))) == urls._bits(F.col("key"))).count()
+        assert n <= passed <= 1.01 * n + 2
+
+
 def test_repeated_passages(spark, odd):
     twice = "a b " * 40  # its windows repeat in the text itself
     texts = [*odd, twice]
@@ -135,6 +154,12 @@ def test_repeated_passages(spark, odd):
     assert sorted(map(tuple, substrings.remove_repeated_passages(docs_of(spark, texts)).collect())) == want
 
 
+def test_no_archives(spark, workdir):
+    pages = spark.createDataFrame([], "record_id long, url string, html string")
+    warc.write_archives(pages, f"{workdir}/empty")
+    assert warc.read_archives(spark, f"{workdir}/empty").count() == 0
+
+
 def test_archives_round_trip(spark, workdir):
     body = "<p>é</p>" * 30
     rows = [(3, "http://a/\r\nb", body), (1, None, body), (2, "u", "short"), (4, "u", None), (5, "u", "short"), (None, "u", body)]
@@ -170,6 +195,9 @@ def test_token_counts_and_cache(spark, workdir, odd, name):
         got = tokens.count_tokens(docs_of(spark, texts), path, f"{workdir}/cache")
         assert sorted(map(tuple, got.collect())) == want
         assert spark.read.parquet(f"{workdir}/cache").count() == len({t or "" for t in texts})
+    # Two jobs may store the same texts.
+    spark.read.parquet(f"{workdir}/cache").checkpoint().write.mode("append").parquet(f"{workdir}/cache")
+    assert sorted(map(tuple, tokens.count_tokens(docs_of(spark, texts), path, f"{workdir}/cache").collect())) == want
 
 
 def test_languages_on_unseen_texts(spark):
