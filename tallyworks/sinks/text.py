@@ -8,7 +8,7 @@ round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.files import file_stem
@@ -16,8 +16,6 @@ from tallyworks.storage import path_exists, remove_path
 
 MODES = ("errorifexists", "overwrite", "append", "ignore")
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 def delimited(*columns: str, sep: str = "\t") -> Column:
     """The columns joined by ``sep``; nulls are written as empty text."""
@@ -25,6 +23,11 @@ def delimited(*columns: str, sep: str = "\t") -> Column:
     return F.concat_ws(sep, *parts)
 
 
+def remove_success_marker(spark: SparkSession, path: str) -> None:
+    """Delete the empty file with which Spark marks a finished write that this job has just made to ``path``."""
+    remove_path(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def write_lines(
     df: DataFrame,
     path: str,
@@ -52,7 +55,7 @@ def write_lines(
     untouched = mode == "ignore" and path_exists(df.sparkSession, path)
     writer.text(path)
     if not success_marker and not untouched:
-        remove_path(df.sparkSession, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+        remove_success_marker(df.sparkSession, path)
 
 
 def write_by_stem(

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.ranking import DEFAULT_LEVELS, top_count_levels
 from tallyworks.plans.access import ip_counts_by_file, time_range
-from tallyworks.sinks.text import NO_SUCCESS_MARKER, delimited
+from tallyworks.sinks.text import delimited, remove_success_marker
 from tallyworks.functions.files import file_stem
 from tallyworks.sources.logs import log_hits, rejected_log_lines
 from tallyworks.streaming.landing import committed_versions, drop_versions, landing_records, publish, version_path
@@ -131,12 +131,8 @@ def start_ip_counts_by_file_stream(
             lines = counts.select(
                 delimited("ip", "count", sep=",").alias("value"), file_stem(F.col("file_name")).alias("stem")
             ).hint("rebalance", "stem")
-            (
-                _batch_partitioned(lines, batch_id)
-                .options(**NO_SUCCESS_MARKER)
-                .partitionBy("stem", "batch_id")
-                .text(lines_dir)
-            )
+            _batch_partitioned(lines, batch_id).partitionBy("stem", "batch_id").text(lines_dir)
+            remove_success_marker(spark, lines_dir)
         finally:
             counts.unpersist()
 
