@@ -33,7 +33,9 @@ def count_words(texts: DataFrame, least_length: int = LEAST_LENGTH, least_count:
 
     Shorter and rarer words are left out; a null text has none.
     """
-    runs = texts.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), 0)).alias("run")).where(F.length("run") >= least_length)
+    # A long enough run always matches as a whole.
+    long_runs = LETTERS.replace("+", f"{{{least_length},}}")
+    runs = texts.select(F.explode(F.regexp_extract_all("text", F.lit(long_runs), 0)).alias("run"))
     # Only different runs are lower-cased.
     low = F.translate("run", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     counted = runs.groupBy("run").agg(F.count("*").alias("n")).groupBy(low.alias("word")).agg(F.sum("n").alias("n"))
