@@ -2,10 +2,11 @@ r"""Training conversations from trees of replies.
 
 A message names the one it replies to, so every message without replies ends a
 branch that began at a root. Branches are found by self-joins in doubling
-steps: first every message learns who stands 1, 2, 4, ... places above it and
-what the scores up to there add up to; then the chosen branches collect their
-messages by the same steps, from the longest to the shortest. A branch of a
-thousand messages takes ten steps each way.
+steps: first every message learns who stands 1, 2, 4, ... places above it, as
+far as there is anybody; then each branch collects its messages by the same
+steps, from the longest to the shortest. A branch of a thousand messages takes
+ten steps each way, and short ones drop out early. The branches of a tree are
+ranked by the sum of their scores.
 
 Each branch becomes one text. A turn is written as ``<|im_start|>role``, a line
 break, its text, ``<|im_end|>`` and a line break. No ``<|`` of a message's own
@@ -48,34 +49,31 @@ def reply_chains(turns: DataFrame) -> DataFrame:
 
 
 def _climb(messages: DataFrame, hand: Handover) -> list[DataFrame]:
-    """For 1, 2, 4, ... places: (tree, node, up, total), up to the step that takes every message past its root.
+    """For 1, 2, 4, ... places: (tree, node, up) for the messages with another that far above them.
 
-    ``total`` adds up the scores from the message to the one under ``up``.
+    The last table is empty, unless messages reply in a circle: those that lead
+    there are still in it after more places than there are messages.
     """
-    parents = messages.select("tree", F.col("node").alias("parent"), F.lit(True).alias("there"))
-    known = messages.join(parents, ["tree", "parent"], "left")
-    up = F.when(F.col("there"), F.col("parent"))
-    steps = [hand.write(known.select("tree", "node", up.alias("up"), F.coalesce("score", F.lit(0.0)).alias("total")), "steps-up")]
-    size = steps[0].count()
-    # Messages that reply in a circle never get past a root.
-    while 2 ** (len(steps) - 1) <= size and not steps[-1].where("up is not null").isEmpty():
+    nodes = messages.select("tree", F.col("node").alias("up"))
+    replies = messages.select("tree", "node", F.col("parent").alias("up")).join(nodes, ["tree", "up"], "left_semi")
+    steps = [hand.write(replies.select("tree", "node", "up"), "steps-up")]
+    size = messages.count()
+    while not steps[-1].isEmpty() and 2 ** (len(steps) - 1) <= size:
         below = steps[-1]
-        above = below.toDF("tree", "up", "next", "more")
-        joined = below.join(above, ["tree", "up"], "left")
-        steps.append(
-            hand.write(joined.select("tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), "steps-up")
-        )
+        above = below.select("tree", F.col("node").alias("up"), F.col("up").alias("next"))
+        steps.append(hand.write(below.join(above, ["tree", "up"]).select("tree", "node", F.col("next").alias("up")), "steps-up"))
     return steps
 
 
-def _best(ends: DataFrame, per_tree: int) -> DataFrame:
-    """The branches with the highest totals of each tree, first among parts of it, so that a large tree is no single task."""
-    order = [F.desc("total"), "leaf"]
-    salted = ends.withColumn("salt", F.pmod(F.xxhash64("leaf"), F.lit(SALTS)))
+def _best(found: DataFrame, messages: DataFrame, per_tree: int) -> DataFrame:
+    """The branches of each tree with the highest sums, ranked among parts of it first, so that a large tree is no single task."""
+    scored = found.join(messages.select("tree", "node", "score"), ["tree", "node"])
+    ranked = scored.groupBy("tree", "leaf").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("total"))
+    ranked = ranked.withColumn("salt", F.pmod(F.xxhash64("leaf"), F.lit(SALTS)))
     for keys in (["tree", "salt"], ["tree"]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        salted = salted.withColumn("rank", rank).where(F.col("rank") <= per_tree)
-    return salted.drop("salt", "rank")
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("total"), "leaf"))
+        ranked = ranked.withColumn("rank", rank).where(F.col("rank") <= per_tree)
+    return found.join(ranked.select("tree", "leaf"), ["tree", "leaf"], "left_semi")
 
 
 def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
@@ -88,20 +86,17 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
     no root, and branches that lead there are left out.
     """
     hand = Handover(messages.sparkSession)
-    steps = _climb(messages.select("tree", "node", "parent", "score"), hand)
-    replied = steps[0].where("up is not null").select("tree", F.col("up").alias("node")).distinct()
-    ends = steps[-1].where("up is null").join(replied, ["tree", "node"], "left_anti").withColumnRenamed("node", "leaf")
-    if per_tree is not None:
-        ends = _best(ends, per_tree)
-    found = hand.write(ends.select("tree", "leaf", F.lit(0).cast("bigint").alias("above"), F.col("leaf").alias("node")), "branches")
-    for i in range(len(steps) - 1, -1, -1):
-        jump = steps[i].where("up is not null").select("tree", "node", "up")
-        higher = found.join(jump, ["tree", "node"]).select("tree", "leaf", (F.col("above") + 2**i).alias("above"), F.col("up").alias("node"))
+    steps = _climb(messages, hand)
+    replied = steps[0].select("tree", F.col("up").alias("node")).distinct()
+    ends = messages.select("tree", "node").join(replied, ["tree", "node"], "left_anti").join(steps[-1], ["tree", "node"], "left_anti")
+    found = hand.write(ends.select("tree", F.col("node").alias("leaf"), F.lit(0).cast("bigint").alias("above"), "node"), "branches")
+    for i in range(len(steps) - 2, -1, -1):
+        higher = found.join(steps[i], ["tree", "node"]).select("tree", "leaf", (F.col("above") + 2**i).alias("above"), F.col("up").alias("node"))
         after = hand.write(found.union(higher), "branches")
         hand.drop(found)
         found = after
     hand.drop(*steps)
-    return found
+    return found if per_tree is None else _best(found, messages, per_tree)
 
 
 def format_branches(messages: DataFrame, per_tree: int | None = None, trained_role: str = TRAINED_ROLE) -> DataFrame:
