@@ -13,6 +13,10 @@ would cost many times the corpus, so the work is done in two passes:
 
 A sketch cell only matters as "two or more", so the merged sketch is one bit a
 cell, and what tasks send grows with the text and not with the sketch's size.
+
+A sketch too large for one worker stays spread over the cluster, as a table of
+its occupied cells. Each text then gets the cells that it shares by a join, so
+the share of windows that the second pass groups is the same for any input.
 """
 
 from __future__ import annotations
@@ -31,8 +35,7 @@ from tallyworks.llm.hashing import sequence_hashes, word_hashes
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
-# Two rows of up to 2^29 cells: at most 128 MB in each worker. Beyond about 10^9 anchors
-# (100 GB of text) the estimate gets looser, and the exact pass groups more windows.
+# Two rows of up to 2^29 cells: at most 128 MB in each worker, enough for some 6 GB of text.
 SKETCH_ROWS = 2
 MAX_CELL_BITS = 29
 BLOCK_BITS = 16
@@ -114,10 +117,14 @@ def _merge_blocks(group: pa.Table) -> pa.Table:
     return pa.table({"row": group["row"][:1], "block": group["block"][:1], "bits": pa.array([bits], pa.binary())})
 
 
-def _build_sketch(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
+def _wanted_cell_bits(texts: DataFrame, width: int) -> int:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Eight cells an anchor: words take about six bytes, and 2 of 29 are anchors.
-    cell_bits = min(MAX_CELL_BITS, max(BLOCK_BITS, int(size / 6 * 2 / (width - ANCHOR_WORDS + 2) * 8).bit_length()))
+    return max(BLOCK_BITS, int(size / 6 * 2 / (max(width - ANCHOR_WORDS, 0) + 2) * 8).bit_length())
+
+
+def _build_sketch(texts: DataFrame, width: int, cell_bits: int) -> np.ndarray:
+    """The merged sketch, one bit a cell."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -139,7 +146,31 @@ def _build_sketch(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
     step = 1 << (BLOCK_BITS - 3)
     for row, block, bits in merged.toLocalIterator():
         sketch[row, block * step : (block + 1) * step] = np.frombuffer(bits, dtype=np.uint8)
-    return sketch, cell_bits
+    return sketch
+
+
+def _with_shared_cells(texts: DataFrame, width: int, hand: Handover) -> DataFrame:
+    """``texts`` with ``shared``, the cells of each text's anchors that are counted twice or more.
+
+    The sketch is one row of 2^64 cells, of which only occupied ones take space.
+    """
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, place in zip(batch.column("text"), batch.column("place"), strict=True):
+                windows = Windows(text.as_py(), width)
+                if windows.count:
+                    found, counts = np.unique(windows.anchor_places().view(np.int64), return_counts=True)
+                    places = np.full(len(found), place.as_py(), np.int64)
+                    yield pa.RecordBatch.from_arrays([places, found, counts.astype(np.int64)], ["place", "cell", "n"])
+
+    counted = texts.select("text", "place").mapInArrow(cells, "place bigint, cell bigint, n bigint")
+    counted = hand.write(counted, "cells")
+    repeated = counted.groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").select("cell")
+    shared = counted.join(repeated, "cell").groupBy("place").agg(F.collect_set("cell").alias("shared"))
+    found = hand.write(texts.join(shared, "place", "left"), "texts-with-shared-cells")
+    hand.drop(counted)
+    return found
 
 
 def _covered(starts: np.ndarray, width: int, words: int) -> np.ndarray:
@@ -150,32 +181,47 @@ def _covered(starts: np.ndarray, width: int, words: int) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, width: int = WINDOW_WORDS, max_cell_bits: int = MAX_CELL_BITS
+) -> DataFrame:
     """doc_id, n_words, n_removed and text for every row of ``docs`` (doc_id, text).
 
     Every word covered by a window that also starts anywhere else, in the same
     text or another, is removed, at all its places; text is the rest, joined by
     single spaces. Windows are judged on the texts as given. Null texts have no
     words. Repeated rows repeat each other's windows. Other columns are ignored.
+    A sketch of more than 2^``max_cell_bits`` cells is not sent to the workers
+    but stays a table; the result is the same.
     """
     hand = Handover(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("place"))
-    sketch, cell_bits = _build_sketch(texts, width)
-    shared = docs.sparkSession.sparkContext.broadcast(sketch)
+    cell_bits = _wanted_cell_bits(texts, width)
+    if cell_bits > max_cell_bits:
+        texts = _with_shared_cells(texts, width, hand)
+        sent = None
+    else:
+        texts = texts.withColumn("shared", F.lit(None).cast("array<bigint>"))
+        sent = docs.sparkSession.sparkContext.broadcast(_build_sketch(texts, width, cell_bits))
     name = uuid.uuid4().hex
 
     def merged_sketch() -> np.ndarray:
         if name not in _sketches:  # a worker process serves many tasks
             _sketches.clear()
-            _sketches[name] = shared.value
+            _sketches[name] = sent.value
         return _sketches[name]
 
+    def seems_repeated(windows: Windows, shared: pa.ListScalar) -> np.ndarray:
+        if sent:
+            return _seems_repeated(windows, merged_sketch(), cell_bits)
+        cells = shared.values.to_numpy() if shared.is_valid else np.zeros(0, np.int64)
+        return np.flatnonzero(np.isin(windows.anchors.view(np.int64), cells))
+
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, n = [], 0
-            for text, place in zip(batch.column("text"), batch.column("place").to_pylist(), strict=True):
+            for text, shared, place in zip(*map(batch.column, ("text", "shared")), batch.column("place").to_pylist(), strict=True):
                 windows = Windows(text.as_py(), width)
-                at = _seems_repeated(windows, merged_sketch(), cell_bits) if windows.count else ()
+                at = seems_repeated(windows, shared) if windows.count else ()
                 if len(at):
                     held.append((*windows.hashes(at), np.full(len(at), place, np.int64), at.astype(np.int32)))
                     n += len(at)
@@ -185,7 +231,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
             if held:
                 yield pa.RecordBatch.from_arrays([np.concatenate(c) for c in zip(*held, strict=True)], list("abpw"))
 
-    found = texts.select("text", "place").mapInArrow(suspects, "a bigint, b int, p bigint, w int")
+    found = texts.select("text", "shared", "place").mapInArrow(suspects, "a bigint, b int, p bigint, w int")
     grouped = found.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("p").alias("single_in"), F.max("w").alias("w"))
     singles = grouped.where("n = 1").groupBy("single_in").agg(F.collect_list("w").alias("singles"))
     singles = hand.write(singles, "single-windows")
@@ -193,13 +239,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_removed, kept = [], [], []
-            for text, single in zip(batch.column("text"), batch.column("singles"), strict=True):
+            for text, shared, single in zip(*map(batch.column, ("text", "shared", "singles")), strict=True):
                 text = text.as_py() or ""
                 windows = Windows(text, width)
                 words = text.encode("utf-8", "surrogatepass").split()
                 removed = 0
                 if windows.count:
-                    at = _seems_repeated(windows, merged_sketch(), cell_bits)
+                    at = seems_repeated(windows, shared)
                     if single.is_valid:
                         at = np.setdiff1d(at, single.values.to_numpy(), assume_unique=True)
                     gone = _covered(at, width, len(words))
@@ -213,6 +259,6 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
                 ["doc_id", "n_words", "n_removed", "text"],
             )
 
-    rows = texts.join(singles, F.col("place") == F.col("single_in"), "left").select("doc_id", "text", "singles")
+    rows = texts.join(singles, F.col("place") == F.col("single_in"), "left").select("doc_id", "text", "shared", "singles")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(remove, f"doc_id {kind}, n_words bigint, n_removed bigint, text string")

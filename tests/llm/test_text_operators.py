@@ -151,7 +151,9 @@ def test_repeated_passages(spark, odd):
             gone[i].update(range(k, k + 35))
     want = [(i, len((t or "").split()), len(gone[i]), " ".join(w for k, w in enumerate((t or "").split()) if k not in gone[i]))
             for i, t in enumerate(texts)]
-    assert sorted(map(tuple, substrings.remove_repeated_passages(docs_of(spark, texts)).collect())) == want
+    for max_cell_bits in (substrings.MAX_CELL_BITS, 0):  # a sketch sent to the workers, and one kept as a table
+        got = substrings.remove_repeated_passages(docs_of(spark, texts), max_cell_bits=max_cell_bits)
+        assert sorted(map(tuple, got.collect())) == want
 
 
 def test_no_archives(spark, workdir):
