@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.files import file_stem
+from tallyworks.functions.text import BYTE_ORDER_MARK
 from tallyworks.storage import path_exists, remove_path
 
 MODES = ("errorifexists", "overwrite", "append", "ignore")
@@ -23,6 +24,16 @@ def delimited(*columns: str, sep: str = "\t") -> Column:
     return F.concat_ws(sep, *parts)
 
 
+def with_opening_mark(line: Column) -> Column:
+    """``line`` after a byte-order mark, if it opens a task's file and starts with that character itself.
+
+    Readers drop one mark at the start of a file, and would take it from the text.
+    """
+    row_of_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    opens = (row_of_task == 0) & line.startswith(BYTE_ORDER_MARK)
+    return F.when(opens, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def remove_success_marker(spark: SparkSession, path: str) -> None:
     """Delete the empty file with which Spark marks a finished write that this job has just made to ``path``."""
     remove_path(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -46,9 +57,11 @@ def write_lines(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    cols = [delimited(*columns, sep=sep).alias("value")]
-    if partition_by is not None:
-        cols.append(F.col(partition_by))
+    line = delimited(*columns, sep=sep)
+    if partition_by is None:
+        cols = [with_opening_mark(line).alias("value")]
+    else:
+        cols = [line.alias("value"), F.col(partition_by)]
     writer = df.select(*cols).write.mode(mode)
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)

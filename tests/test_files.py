@@ -47,6 +47,15 @@ def test_write_lines_no_quotes_and_fail_if_exists(spark, workdir):
     assert spark.read.text(out).count() == 1
 
 
+def test_lines_keep_an_opening_byte_order_mark(spark, workdir):
+    out = os.path.join(workdir, "marked")
+    keys = ["\ufeffa", "\ufeffb", "\ufeff\ufeffc", "d", "\ufeff"]
+    for parts in (1, 5):  # marks open a file, or follow other lines
+        df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, n int").repartitionByRange(parts, "n")
+        write_lines(df.sortWithinPartitions("n"), out, "key", "n", mode="overwrite")
+        assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(f"{k}\t{i}" for i, k in enumerate(keys))
+
+
 def test_write_by_stem(spark, workdir):
     out = os.path.join(workdir, "by_stem")
     df = spark.createDataFrame(
