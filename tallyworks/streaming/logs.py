@@ -3,9 +3,9 @@
 None of them keeps state in Spark: every source file lands whole in one landing
 file, so a micro-batch holds complete files, and copies of a line are in its batch.
 
-* :func:`start_ip_totals_stream` adds each micro-batch's counts to the totals
-  published before it, and publishes the sums (and optionally the top count
-  levels). Files may arrive in any order and however late.
+* :func:`start_ip_totals_stream` adds each micro-batch's counts to running totals
+  (and optionally publishes the top count levels). Files may arrive in any order
+  and however late.
 * :func:`start_ip_counts_by_file_stream` and :func:`start_hit_ingest` write the
   counts and hits of a batch once, as they are final. Their writes are keyed by
   batch id and replace only that batch's partition, which makes a replayed batch
@@ -23,7 +23,8 @@ from tallyworks.plans.access import ip_counts_by_file, time_range
 from tallyworks.sinks.text import delimited, remove_success_marker
 from tallyworks.functions.files import file_stem
 from tallyworks.sources.logs import log_hits, rejected_log_lines
-from tallyworks.streaming.landing import committed_versions, drop_versions, landing_records, publish, version_path
+from tallyworks.streaming.landing import drop_versions, landing_records, publish
+from tallyworks.streaming.running import add_counts, drop_merged, read_running_totals
 
 TOTALS_SCHEMA = "ip string, count bigint"
 
@@ -37,19 +38,6 @@ def _start(df_writer, checkpoint_location: str, available_now: bool, processing_
     return w.start()
 
 
-def add_to_totals(batch: DataFrame, totals_dir: str, batch_id: int, *, clock="24h", begin=None, end=None) -> DataFrame:
-    """(ip, count): the hits of ``batch`` added to the newest totals published before it.
-
-    A replayed batch starts from the same totals as at first, so it counts once.
-    """
-    spark = batch.sparkSession
-    counts = log_hits(batch, clock=clock, begin=begin, end=end).groupBy("ip").agg(F.count(F.lit(1)).alias("count"))
-    earlier = [v for v in committed_versions(spark, totals_dir) if v < batch_id]
-    if earlier:
-        counts = counts.union(spark.read.schema(TOTALS_SCHEMA).parquet(version_path(totals_dir, earlier[-1])))
-    return counts.groupBy("ip").agg(F.sum("count").alias("count"))
-
-
 def start_ip_totals_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -67,30 +55,31 @@ def start_ip_totals_stream(
     processing_time: str | None = None,
     keep_versions: int = 2,
 ) -> StreamingQuery:
-    """Publish running per-ip totals (and the top levels into ``top_dir``) after each batch.
+    """Keep running per-ip totals in ``totals_dir``, and the top levels in ``top_dir`` if given.
 
-    ``totals_dir`` belongs to one ``checkpoint_location``. The newest
-    ``keep_versions`` versions stay, at least two: a replay of the last batch
-    starts from the one before it.
+    Read the totals with :func:`tallyworks.streaming.running.read_running_totals`.
+    ``totals_dir`` belongs to one ``checkpoint_location``. The totals after each of
+    the newest ``keep_versions`` batches stay readable, at least two: a replay of
+    the last batch starts from the one before it. A batch's cost follows the batch;
+    only the top levels read all totals each time.
     """
     begin, end = time_range(clock, begin, end)
     keep_versions = max(2, keep_versions)
     records = landing_records(spark, landing_dir, max_files_per_trigger, max_file_age=max_file_age)
     written: list[int] = []
+    tops: list[int] = []
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = add_to_totals(batch, totals_dir, batch_id, clock=clock, begin=begin, end=end)
-        path = publish(totals, totals_dir, batch_id)
-        if top_dir is not None:
-            published = batch.sparkSession.read.schema(TOTALS_SCHEMA).parquet(path)
-            publish(top_count_levels(published, "count", levels), top_dir, batch_id)
+        hits = log_hits(batch, clock=clock, begin=begin, end=end)
+        add_counts(hits.groupBy("ip").agg(F.count(F.lit(1)).alias("count")), totals_dir, batch_id, TOTALS_SCHEMA)
         written.append(batch_id)
-        old = written[:-keep_versions]
-        if old:
-            drop_versions(spark, totals_dir, old)
-            if top_dir is not None:
-                drop_versions(spark, top_dir, old)
-            del written[: len(old)]
+        if top_dir is not None:
+            totals = read_running_totals(batch.sparkSession, totals_dir, TOTALS_SCHEMA, batch_id)
+            publish(top_count_levels(totals, "count", levels), top_dir, batch_id)
+            tops.append(batch_id)
+            drop_versions(spark, top_dir, tops[:-keep_versions])
+            del tops[:-keep_versions]
+        drop_merged(spark, totals_dir, written, keep_versions)
 
     writer = records.writeStream.foreachBatch(publish_batch)
     return _start(writer, checkpoint_location, available_now, processing_time)

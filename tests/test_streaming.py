@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from tallyworks.streaming import logs as streams
 from tallyworks.streaming.landing import committed_versions, read_latest
+from tallyworks.streaming.running import add_counts, drop_merged, read_running_totals
 from tallyworks.streaming.words import WORD_COUNT_SCHEMA, start_word_count_stream
 
 SCHEMA = pa.schema([("file_name", pa.string()), ("offset", pa.int64()), ("line", pa.string()), ("landed_at", pa.timestamp("us"))])
@@ -51,7 +52,7 @@ IN = "2016-09-27 13:00:00"
 
 
 def totals(spark, path):
-    return sorted(map(tuple, read_latest(spark, path, streams.TOTALS_SCHEMA).collect()))
+    return sorted(map(tuple, read_running_totals(spark, path, streams.TOTALS_SCHEMA).collect()))
 
 
 def test_totals_stream_resumes_without_double_counting(spark, workdir):
@@ -69,10 +70,25 @@ def test_totals_stream_resumes_without_double_counting(spark, workdir):
     land(landing, "c.csv", [f"k2,u,{IN}", f"k2,u,{IN}", "k3,u,2016-09-20 10:00:00"], T0 + dt.timedelta(days=2))
     run(streams.start_ip_totals_stream(spark, landing, out, ck, top_dir=top, max_files_per_trigger=1))
     assert totals(spark, out) == [("k1", 2), ("k2", 3)]
-    assert totals(spark, top) == [("k1", 2), ("k2", 3)]
-    # Each run prunes only the versions it wrote itself, keeping its newest two.
-    versions = committed_versions(spark, out)
-    assert 0 not in versions and versions[-1] == max(versions)
+    assert sorted(map(tuple, read_latest(spark, top, streams.TOTALS_SCHEMA).collect())) == [("k1", 2), ("k2", 3)]
+    # The first run deleted its first segment, which the second one holds too.
+    assert 0 not in committed_versions(spark, out)
+
+
+def test_running_totals_rewrite_little_and_count_replays_once(spark, workdir):
+    schema, written, rows = "key string, count bigint", [], 0
+    for batch_id in range(9):
+        for _ in range(2 if batch_id in (3, 6) else 1):  # a replay publishes the same batch again
+            added = spark.createDataFrame([("all", 1), (f"k{batch_id}", 2)], schema)
+            add_counts(added, workdir, batch_id, schema)
+        written.append(batch_id)
+        rows += spark.read.parquet(f"{workdir}/v={batch_id:020d}").count()
+        drop_merged(spark, workdir, written, keep=2)
+        for last in {max(0, batch_id - 1), batch_id}:
+            want = {"all": last + 1} | {f"k{i}": 2 for i in range(last + 1)}
+            assert dict(map(tuple, read_running_totals(spark, workdir, schema, last).collect())) == want
+    assert committed_versions(spark, workdir) == written == [7, 8]
+    assert rows == 9 + (1 + 2 + 1 + 4 + 1 + 2 + 1 + 8 + 1)
 
 
 def test_totals_stream_keeps_late_files_and_counts_a_replayed_batch_once(spark, workdir):
@@ -124,4 +140,4 @@ def test_word_count_stream(spark, workdir):
             fh.write(text)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
     run(start_word_count_stream(spark, landing, out, ck, max_files_per_trigger=1))
-    assert sorted(map(tuple, read_latest(spark, out, WORD_COUNT_SCHEMA).collect())) == [("a", 1), ("b", 2), ("c", 1)]
+    assert sorted(map(tuple, read_running_totals(spark, out, WORD_COUNT_SCHEMA).collect())) == [("a", 1), ("b", 2), ("c", 1)]
