@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,9 @@ class TokenCounter:
     """Counts a text's tokens as the tokenizer's own library does, adding no special ones.
 
     Some tokenizers drop white space and never join what it separates; then a
-    text's count is the sum of its pieces' counts, and each piece is encoded
-    once. ``spaced_out`` says whether that holds; for .json files it is found by
+    text's count is the sum of its pieces' counts. The first pieces that a worker
+    meets, all common ones among them, are encoded once and remembered; the rest
+    of each text is encoded together. ``spaced_out`` says whether that holds; for .json files it is found by
     the split rule, otherwise texts are encoded whole.
     """
 
@@ -71,15 +73,18 @@ class TokenCounter:
 
     def _count_pieces(self, texts: list[list[str]]) -> list[int]:
         known = self._pieces
-        missing = set().union(*texts).difference(known)
-        if len(known) + len(missing) > REMEMBERED_PIECES:
-            known.clear()
-            missing = set().union(*texts)
-        missing = list(missing)
-        for start in range(0, len(missing), PIECES_AT_ONCE):
-            part = missing[start : start + PIECES_AT_ONCE]
-            known.update(zip(part, self._lengths(part), strict=True))
-        return [sum(map(known.__getitem__, pieces)) for pieces in texts]
+        if len(known) < REMEMBERED_PIECES:
+            missing = list(set().union(*texts).difference(known))[: REMEMBERED_PIECES - len(known)]
+            for start in range(0, len(missing), PIECES_AT_ONCE):
+                part = missing[start : start + PIECES_AT_ONCE]
+                known.update(zip(part, self._lengths(part), strict=True))
+        return [sum(map(known.get, pieces, repeat(0))) + self._count_rare(pieces) for pieces in texts]
+
+    def _count_rare(self, pieces: list[str]) -> int:
+        """The tokens of those pieces that aren't remembered, encoded together."""
+        rare = [piece for piece in pieces if piece not in self._pieces]
+        parts = [rare[start : start + PIECES_AT_ONCE] for start in range(0, len(rare), PIECES_AT_ONCE)]
+        return sum(self._lengths([" ".join(part)])[0] for part in parts)
 
 
 def _drops_white_space(spec: str) -> bool:

@@ -185,6 +185,19 @@ def test_pushed_predicates_skip_payloads():
     assert reader.wanted(blank | {"record_type": "response"}) and not reader.wanted(blank | {"record_type": "revisit"})
 
 
+def test_rare_pieces_count_as_remembered_ones(monkeypatch, odd):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 3)
+    monkeypatch.setattr(tokens, "PIECES_AT_ONCE", 2)
+    texts = [*(t or "" for t in odd), "It's a<|endoftext|> b\n\n e\u0301 \u0301x  12 \t 3", "one two three four four"]
+    plain = Tokenizer.from_file(path)
+    with open(path, "rb") as f:
+        counter = tokens.TokenCounter(path, f.read())
+    want = [len(plain.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert counter.spaced_out and counter.count(texts) == counter.count(texts) == want
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_counts_and_cache(spark, workdir, odd, name):
     from tokenizers import Tokenizer
