@@ -13,6 +13,8 @@ from tallyworks.storage import checkpoint
 DAMPING = 0.85
 # Largest error of a rank, as a share of it.
 TOLERANCE = 0.0005
+# Links that one task works through in a round.
+TASK_LINKS = 500_000
 
 
 def links(pairs: DataFrame) -> DataFrame:
@@ -30,6 +32,9 @@ def citation_rank(pairs: DataFrame, damping: float = DAMPING, tolerance: float =
     no such share: x is summed up in rounds, each passing on only what the last
     one brought. Once no document receives more than ``tolerance``, all later
     rounds together can't add a larger share than that to any x.
+
+    Links stay dealt out by the citing document from the start, so a round moves
+    what documents gained and no links.
     """
     graph = links(pairs)
     out = graph.groupBy("key").agg(F.count("*").alias("out"))
@@ -37,10 +42,14 @@ def citation_rank(pairs: DataFrame, damping: float = DAMPING, tolerance: float =
     docs = graph.select(F.explode(F.array("key", "value")).alias("doc")).distinct()
     gained = checkpoint(docs.select("doc", F.lit(1.0).alias("gain")))
     weights = gained
+    tasks = max(graph.sparkSession.sparkContext.defaultParallelism, graph.count() // TASK_LINKS + 1)
+    graph = graph.repartition(tasks, "key").persist()
+    graph.count()  # Spark knows how they are dealt out once they are there
     while (gained.agg(F.max("gain")).first()[0] or 0.0) > tolerance:
         passed = graph.join(gained, F.col("key") == F.col("doc")).select(F.col("value").alias("doc"), (F.col("gain") * F.col("share")).alias("gain"))
         gained = checkpoint(passed.groupBy("doc").agg(F.sum("gain").alias("gain")))
         weights = weights.union(gained)
+    graph.unpersist()
     ranks = checkpoint(weights.groupBy("doc").agg(F.sum("gain").alias("weight")))
     total = ranks.agg(F.sum("weight")).first()[0] or 1.0
     return ranks.select("doc", (F.col("weight") / F.lit(total)).alias("rank"))

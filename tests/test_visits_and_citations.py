@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
@@ -80,6 +81,26 @@ def test_citation_ranks_solve_the_equations(spark):
     assert sum(got.values()) == pytest.approx(1)
 
 
+def test_rounds_of_citation_ranks_move_no_links(spark, monkeypatch):
+    """The links are dealt out by key once, not again in each round."""
+    plans, keep = [], citations.checkpoint
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(citations, "checkpoint", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        citations.citation_rank(spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "key string, value string"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rounds = [plan for plan in plans[2:] if "Join" in plan]
+    assert len(rounds) == 4
+    assert not [plan for plan in rounds if re.search(r"hashpartitioning\(key#\d+, \d+\), ENSURE_REQUIREMENTS", plan)]
+
+
 def test_values_cited_by_equal_sets(spark):
     pairs = [("k", "x"), ("k", "y"), ("k", "y"), ("m", "y"), ("m", "x"), ("n", "x"), ("n", "y"), ("n", "z"), ("o", "x"), ("", "z")]
     got = citations.co_cited_values(spark.createDataFrame(pairs, "key string, value string")).collect()
