@@ -5,7 +5,8 @@ neighbours to its smallest one, then its smaller neighbours likewise. The
 links end as stars around each component's smallest node, after a number of
 rounds that grows with the logarithm of the longest chain. A node's minimum is
 aggregated in each task first, and joined from a written table, so a node with
-very many links is one that Spark can split.
+very many links is one that Spark can split. Up to a million links need no such
+table: the minima are sent to every executor.
 """
 
 from __future__ import annotations
@@ -13,20 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.handover import Handover
+from tallyworks.llm.handover import BROADCAST_ROWS, Handover
 
 
-def _hand_over(links: DataFrame, hand: Handover, larger: bool) -> DataFrame:
+def _hand_over(links: DataFrame, hand: Handover, larger: bool, small: bool) -> DataFrame:
     """One step over links (a, b) with a < b."""
     seen = links.union(links.select("b", "a")) if larger else links.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    least = hand.write(seen.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")), "least-neighbours")
+    least = seen.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+    least = F.broadcast(least) if small else hand.write(least, "least-neighbours")
     joined = seen.join(least, "a")
     if larger:
         moved = joined.where("b > a").select(F.col("least").alias("a"), "b")
     else:
         moved = joined.select(F.col("least").alias("a"), "b").union(least.select(F.col("least").alias("a"), F.col("a").alias("b")))
     out = hand.write(moved.where("a < b").distinct(), "links")
-    hand.drop(least)
+    if not small:
+        hand.drop(least)
     return out
 
 
@@ -43,14 +46,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node in ``links`` (a, b: bigint); component is the smallest node.
 
     Repeated links, either direction and links of a node to itself are allowed;
-    nodes without a link to another are not returned.
+    nodes without a link to another are not returned. ``links`` is read twice.
     """
-    hand = Handover(links.sparkSession)
+    small = links.count() <= BROADCAST_ROWS
+    hand = Handover(links.sparkSession, small)
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
     current = hand.write(ordered, "links")
     while not _are_stars(current):
         for larger in (True, False):
-            after = _hand_over(current, hand, larger)
+            after = _hand_over(current, hand, larger, small)
             hand.drop(current)
             current = after
     return current.select(F.col("b").alias("node"), F.col("a").alias("component")).union(

@@ -33,16 +33,26 @@ def limit_arrow_batches(spark: SparkSession, rows: int = 1000) -> None:
 
 
 class Handover:
-    """Writes hand-over tables and removes those that no result reads any more."""
+    """Writes hand-over tables and removes those that no result reads any more.
 
-    def __init__(self, spark: SparkSession):
+    With ``small``, which says that all tables of the job are, they are written
+    by as many tasks as run at once. A file for each shuffle partition would take
+    far longer than its few rows.
+    """
+
+    def __init__(self, spark: SparkSession, small: bool = False):
         self._spark = spark
+        self._small = small
         self._paths: dict[int, str] = {}
 
+    def gather(self, df: DataFrame) -> DataFrame:
+        """``df``, dealt evenly to few tasks if the job is small."""
+        return df.repartition(self._spark.sparkContext.defaultParallelism) if self._small else df
+
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Compute ``df`` now and return it as a scan of the written table."""
         path = scratch_path(self._spark, name)
-        df.write.parquet(path)
+        self.gather(df).write.parquet(path)
         table = self._spark.read.schema(df.schema).parquet(path)
         self._paths[id(table)] = path
         table._handover = self  # ids stay unique while the table lives

@@ -42,6 +42,8 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 32
 MISS_PROBABILITY = 1e-6
 BLOCK_ROWS = 512
+# Up to so many numbers in all sets and signatures (some 256 MB), few tasks write each table.
+SMALL_NUMBERS = 1 << 25
 _TILE = 1 << 14
 
 
@@ -149,7 +151,7 @@ def _full_sets(wanted: DataFrame, texts: DataFrame, nodes: DataFrame, hand: Hand
     """(node, items): the whole shingle sets of the nodes in ``wanted``."""
     readers = hand.write(nodes.select("node", "doc_id").join(wanted, "node").toDF("node", "reader"), "readers")
     found = texts.join(sent_if_small(readers), F.col("doc_id").eqNullSafe(F.col("reader"))).select("node", "text")
-    sets = hand.write(found.distinct().mapInArrow(_sets, "node bigint, items array<bigint>"), "sets")
+    sets = hand.write(hand.gather(found.distinct()).mapInArrow(_sets, "node bigint, items array<bigint>"), "sets")
     hand.drop(readers)
     return sets
 
@@ -171,7 +173,7 @@ def _compare(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, hand: Handove
     both = pairs.join(signed.toDF("a", "size_a", "signature_a"), "a").join(signed.toDF("b", "size_b", "signature_b"), "b")
     # Sets whose sizes differ too much can't share enough.
     fits = 100 * F.least("size_a", "size_b") >= SIMILARITY_PERCENT * F.greatest("size_a", "size_b")
-    survivors = hand.write(both.where(fits).mapInArrow(_prune, "a bigint, b bigint"), "survivors")
+    survivors = hand.write(hand.gather(both.where(fits)).mapInArrow(_prune, "a bigint, b bigint"), "survivors")
     sets = _full_sets(survivors.select(F.explode(F.array("a", "b")).alias("node")).distinct(), texts, nodes, hand)
     full = survivors.join(sets.toDF("b", "items_b"), "b").join(sets.toDF("a", "items_a"), "a")
     common = F.size(F.array_intersect("items_a", "items_b")).cast("bigint")
@@ -278,15 +280,16 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     id only when none of its rows has one. Other columns are ignored. text_key
     is a hash of the text, which tells rows of one doc_id apart.
     """
-    hand = Handover(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = hand.write(
+    signed = Handover(docs.sparkSession).write(
         texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(
             _signatures, f"doc_id {kind}, text_key bigint, node bigint, n_shingles bigint, signature binary"
         ),
         "signatures",
     )
+    numbers = signed.agg(F.sum(F.col("n_shingles") + HASHES)).first()[0] or 0
+    hand = Handover(docs.sparkSession, small=numbers <= SMALL_NUMBERS)
     nodes = signed.where("node is not null").groupBy("node", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id"))
     nodes = hand.write(nodes, "nodes")
 

@@ -30,3 +30,18 @@ def test_links_that_are_stars_already(spark):
     links = [(1, 2), (1, 3), (4, 5)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+
+
+def test_few_links_are_written_by_few_tasks(spark):
+    """Not as one file for each shuffle partition, which takes far longer than the rows."""
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        got = connected_components(spark.range(400).selectExpr("id div 4 * 4 as a", "id as b"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got.count() == 400
+    assert len(got.inputFiles()) <= spark.sparkContext.defaultParallelism
